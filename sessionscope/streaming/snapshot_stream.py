@@ -40,7 +40,9 @@ def stream_report(
     caller owns the returned ``StreamingQuery``.
     """
     base = Telemetry(spark, root)
-    source = manifest_path or base.path("snapshots")
+    # A glob, so the source accepts a single manifest file as well as a
+    # folder that manifest files keep landing in.
+    source = manifest_path or base.path("snapshots") + "*"
     manifest = (
         spark.readStream.schema(SCHEMAS["snapshots"])
         .option("maxFilesPerTrigger", files_per_batch)

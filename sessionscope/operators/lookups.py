@@ -1,9 +1,11 @@
 """Lookups from handles and ids to names, texts, plans and page types.
 
 Each lookup table is reduced to exactly one row per key before it is joined,
-so a handle collected twice can never multiply report rows.  The reduction is
-an aggregate of a struct (``max``), which Spark pre-aggregates on each
-executor before the shuffle and which picks the same row on every run.
+so a handle collected twice can never multiply report rows.  SQL texts can
+repeat a handle with different text, so they are reduced with an aggregate of
+a struct (``max``), which picks the same row on every run.  Plans repeat a
+handle only as exact copies, so ``distinct`` suffices.  The catalogs are
+delivered with one row per key and are used as they are.
 """
 
 from __future__ import annotations
@@ -30,13 +32,13 @@ def sql_text_lookup(sql_texts: DataFrame) -> DataFrame:
 
 
 def query_plan_lookup(query_plans: DataFrame) -> DataFrame:
-    """One plan per (instance_id, plan_handle), the greatest when repeated."""
-    return _greatest_per_key(query_plans, ["instance_id", "plan_handle"], ["query_plan"])
+    """One plan per (instance_id, plan_handle); repeated handles are exact copies."""
+    return query_plans.select("instance_id", "plan_handle", "query_plan").distinct()
 
 
 def db_name_lookup(db_catalog: DataFrame) -> DataFrame:
     """One database name per (instance_id, database_id)."""
-    return _greatest_per_key(db_catalog, ["instance_id", "database_id"], ["db_name"])
+    return db_catalog.select("instance_id", "database_id", "db_name")
 
 
 def object_name_lookup(object_catalog: DataFrame) -> DataFrame:
@@ -45,18 +47,17 @@ def object_name_lookup(object_catalog: DataFrame) -> DataFrame:
     NULL when either part is NULL: ``concat`` propagates NULL, whereas
     ``concat_ws`` would silently drop the missing part.
     """
-    named = object_catalog.select(
+    return object_catalog.select(
         "instance_id",
         "dbid",
         "objectid",
         F.concat(F.col("schema_name"), F.lit("."), F.col("object_name")).alias("qualified_name"),
     )
-    return _greatest_per_key(named, ["instance_id", "dbid", "objectid"], ["qualified_name"])
 
 
 def page_type_lookup(page_catalog: DataFrame) -> DataFrame:
     """One page type per snapshot and page address."""
-    return _greatest_per_key(page_catalog, K + ["db_id", "file_id", "page_id"], ["page_type_desc"])
+    return page_catalog.select(*K, "db_id", "file_id", "page_id", "page_type_desc")
 
 
 def add_db_name(df: DataFrame, db_catalog: DataFrame, id_col: str = "database_id") -> DataFrame:

@@ -185,7 +185,7 @@ def page_wait_hotspots(t: Telemetry) -> DataFrame:
         .groupBy("instance_id", *page)
         .agg(F.count(F.lit(1)).alias("waits"))
     )
-    versions = t.raw("snapshots").dropDuplicates(K).where(F.col("major_version") >= 15).select(*K)
+    versions = t.raw("snapshots").where(F.col("major_version") >= 15).select(*K)
     types = (
         t.distinct("page_catalog")
         .join(versions, K, "left_semi")

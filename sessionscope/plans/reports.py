@@ -131,13 +131,21 @@ def _select_sessions(df: DataFrame, filter: str | None) -> DataFrame:
     return df.where(SessionFilter.parse(filter).condition())
 
 
+def _join_sessions(facts: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Join raw fact rows to raw session rows, then drop re-delivered rows.
+
+    Copies on either side only produce identical joined rows, so one
+    ``distinct`` after the join equals de-duplicating both inputs first.  The
+    join already hash-partitions on the session key, which is part of the
+    grouping key, so the de-duplication needs no shuffle of its own.
+    """
+    return facts.join(sessions, KS, "inner").distinct()
+
+
 def _request_core(t: Telemetry) -> DataFrame:
     """Requests joined to their session and snapshot (inner: orphans drop out)."""
-    sessions = t.distinct("sessions").select(
-        *KS, "host_name", "login_name", "program_name", "is_user_process"
-    )
-    joined = t.distinct("requests").join(sessions, KS, "inner")
-    return with_snapshot_context(joined, t.snapshots())
+    sessions = t.raw("sessions").select(*KS, "host_name", "login_name", "program_name", "is_user_process")
+    return with_snapshot_context(_join_sessions(t.raw("requests"), sessions), t.snapshots())
 
 
 def active_requests(
@@ -260,8 +268,8 @@ def connection_counts(t: Telemetry, filter: str | None = None) -> DataFrame:
     a login filter replaces the default user and collector selection.
     ``count_rank`` orders groups by count, then folded login and program.
     """
-    sessions = t.distinct("sessions").select(*KS, "login_name", "program_name", "is_user_process")
-    df = t.distinct("connections").select(*KS, "connection_id").join(sessions, KS, "inner")
+    sessions = t.raw("sessions").select(*KS, "login_name", "program_name", "is_user_process")
+    df = _join_sessions(t.raw("connections").select(*KS, "connection_id"), sessions)
     df = with_snapshot_context(df, t.snapshots())
     if filter is not None and SessionFilter.parse(filter).kind == "login":
         df = df.where(SessionFilter.parse(filter).condition())
@@ -295,8 +303,8 @@ def sleeping_sessions(
     user and sleeping tests always apply.  ``order_by='DURATION'`` adds
     ``duration_rank``.
     """
-    sessions = t.distinct("sessions").drop("memory_usage", "login_time")
-    df = t.distinct("connections").join(sessions, KS, "inner")
+    sessions = t.raw("sessions").drop("memory_usage", "login_time")
+    df = _join_sessions(t.raw("connections"), sessions)
     df = with_snapshot_context(df, t.snapshots())
     df = filter_sleeping(user_sessions(df))
     if filter is None:

@@ -146,6 +146,10 @@ ROW_KEYS: dict[str, list[str]] = {
     "page_catalog": K + ["db_id", "file_id", "page_id"],
 }
 
+# Tables that may hold exact re-deliveries of a row.  Every other table is
+# delivered without repeated rows, so reading it needs no de-duplication.
+REDELIVERED = {"sessions", "requests", "connections", "sql_texts", "query_plans"}
+
 # Tables whose rows belong to one snapshot.
 FACT_TABLES = [
     "sessions",

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import FACT_TABLES, K, ROW_KEYS, SCHEMAS
+from .schemas import FACT_TABLES, K, REDELIVERED, SCHEMAS
 
 DEFAULT_LAYOUT = "{root}/{name}.parquet"
 
@@ -63,13 +63,19 @@ class Telemetry:
         """The manifest: one row per complete snapshot."""
         if self._manifest is not None:
             return self._manifest
-        return self.raw("snapshots").dropDuplicates(ROW_KEYS["snapshots"])
+        return self.raw("snapshots")
 
     def distinct(self, name: str) -> DataFrame:
-        """The table with exact re-deliveries dropped, whatever its snapshot."""
-        keys = ROW_KEYS.get(name)
+        """The table with exact re-deliveries dropped, whatever its snapshot.
+
+        Only tables that can hold re-deliveries pay for a de-duplication,
+        and it groups on all columns with no aggregate function, which Spark
+        runs as a hash aggregate combined on each executor before the
+        shuffle (``dropDuplicates`` on a key would need a sort-based
+        aggregate to carry the string columns).
+        """
         df = self.raw(name)
-        return df.dropDuplicates(keys) if keys else df.distinct()
+        return df.distinct() if name in REDELIVERED else df
 
     def table(self, name: str) -> DataFrame:
         """Distinct rows of a fact table whose snapshot is in the manifest."""

@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources import K, SCHEMAS, Telemetry
+from ..sources import SCHEMAS, Telemetry
 
 ReportBuilder = Callable[[Telemetry], DataFrame]
 
@@ -50,8 +50,7 @@ def stream_report(
     )
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshots = batch.dropDuplicates(K)
-        report = build(Telemetry(batch.sparkSession, root).with_manifest(snapshots))
+        report = build(Telemetry(batch.sparkSession, root).with_manifest(batch))
         report.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = manifest.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)

@@ -1,6 +1,6 @@
 """Column expressions shared by the reports; all native Spark functions."""
 
-from .text import fingerprint, fold, statement_text
+from .text import fingerprint, fold, statement_from_utf16, statement_text, utf16
 from .time import (
     add_seconds,
     duration_text,
@@ -30,5 +30,7 @@ __all__ = [
     "pages_to_mb",
     "short_duration_text",
     "snapshot_date",
+    "statement_from_utf16",
     "statement_text",
+    "utf16",
 ]

@@ -29,21 +29,22 @@ def _high_byte_is_low_surrogate(b: Column, pos: Column) -> Column:
     return (F.length(byte) == 1) & (F.hex(byte) >= F.lit("DC")) & (F.hex(byte) <= F.lit("DF"))
 
 
-def statement_text(
-    text: Column | str,
+def utf16(text: Column | str) -> Column:
+    """The UTF-16LE bytes of a text, the form statement offsets refer to."""
+    return F.encode(as_col(text), "UTF-16LE")
+
+
+def statement_from_utf16(
+    batch_utf16: Column | str,
     start_offset: Column | str = "statement_start_offset",
     end_offset: Column | str = "statement_end_offset",
 ) -> Column:
-    """Cut the running statement out of its batch text.
+    """Cut a statement out of a batch already encoded as UTF-16LE bytes.
 
-    Offsets are 0-based byte positions into the UTF-16LE form of the batch,
-    two bytes per code unit (four for a character outside the BMP).  The end
-    offset is inclusive and -1 means "to the end".  The result is NULL for a
-    NULL input, a negative start, an end before the start, or a cut that
-    would split a surrogate pair; slicing bytes instead of characters keeps
-    positions right after emoji and other non-BMP characters.
+    Encoding once per batch and slicing per request keeps the per-row work
+    proportional to the statement, not to the whole batch.
     """
-    b = F.encode(as_col(text), "UTF-16LE")
+    b = as_col(batch_utf16)
     start = as_col(start_offset)
     end = as_col(end_offset)
     lo = F.call_function("div", start, F.lit(2)) * 2
@@ -57,6 +58,23 @@ def statement_text(
     )
 
 
+def statement_text(
+    text: Column | str,
+    start_offset: Column | str = "statement_start_offset",
+    end_offset: Column | str = "statement_end_offset",
+) -> Column:
+    """Cut the running statement out of its batch text.
+
+    Offsets are 0-based byte positions into the UTF-16LE form of the batch,
+    two bytes per code unit (four for a character outside the BMP).  The end
+    offset is inclusive and -1 means "to the end".  The result is NULL for a
+    NULL input, a negative start, an end before the start, or a cut that
+    would split a surrogate pair; slicing bytes instead of characters keeps
+    positions right after emoji and other non-BMP characters.
+    """
+    return statement_from_utf16(utf16(text), start_offset, end_offset)
+
+
 # A quoted string literal, with '' as an escaped quote inside it.
 STRING_LITERAL = r"'(?:[^']|'')*'"
 # A number that is not part of an identifier such as t1 or col_2.

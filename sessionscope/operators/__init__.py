@@ -10,6 +10,7 @@ from .filters import (
     user_sessions,
 )
 from .lookups import (
+    add_batch_utf16,
     add_db_name,
     add_object_name,
     add_page_address,
@@ -26,6 +27,7 @@ from .runs import consecutive_runs, snapshot_ordinals
 from .space import session_temp_space_mb, task_space_totals
 
 __all__ = [
+    "add_batch_utf16",
     "SessionFilter",
     "add_db_name",
     "add_object_name",

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import page_address_part
+from ..functions import page_address_part, utf16
 from ..sources import K
 
 
@@ -96,6 +96,22 @@ def add_sql_text(df: DataFrame, sql_texts: DataFrame, handle_col: str = "sql_han
     return df.join(texts, ["instance_id", handle_col], "left")
 
 
+def add_batch_utf16(df: DataFrame, sql_texts: DataFrame, handle_col: str = "sql_handle") -> DataFrame:
+    """Add ``batch_utf16`` (the batch as UTF-16LE bytes), ``dbid`` and ``objectid``.
+
+    The encoding runs on the lookup side, once per handle, rather than once
+    per request; requests then slice their statement out of the bytes.
+    """
+    texts = sql_text_lookup(sql_texts).select(
+        "instance_id",
+        F.col("sql_handle").alias(handle_col),
+        utf16("text").alias("batch_utf16"),
+        "dbid",
+        "objectid",
+    )
+    return df.join(texts, ["instance_id", handle_col], "left")
+
+
 def add_object_name(df: DataFrame, object_catalog: DataFrame) -> DataFrame:
     """Add ``object_name`` (schema.object) using the SQL text's dbid and objectid.
 

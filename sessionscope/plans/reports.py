@@ -27,10 +27,11 @@ from ..functions import (
     fold,
     memory_gb,
     short_duration_text,
-    statement_text,
+    statement_from_utf16,
 )
 from ..operators import (
     SessionFilter,
+    add_batch_utf16,
     add_db_name,
     add_object_name,
     add_page_address,
@@ -168,7 +169,7 @@ def active_requests(
     df = df.join(temp, KS, "left")
     df = add_db_name(df, t.distinct("db_catalog"))
     df = add_page_type(add_page_address(df), t.distinct("page_catalog"))
-    df = add_object_name(add_sql_text(df, t.raw("sql_texts")), t.distinct("object_catalog"))
+    df = add_object_name(add_batch_utf16(df, t.raw("sql_texts")), t.distinct("object_catalog"))
     df = df.join(query_plan_lookup(t.raw("query_plans")), ["instance_id", "plan_handle"], "left")
     seconds_left = F.call_function("div", F.col("estimated_completion_time"), F.lit(1000))
     df = df.withColumn("running_seconds", elapsed_seconds("start_time", "snapshot_ts"))
@@ -192,7 +193,7 @@ def active_requests(
         "object_name",
         "program_name",
         "query_plan",
-        statement_text("text").alias("sql_text"),
+        statement_from_utf16("batch_utf16").alias("sql_text"),
         "sql_handle",
         "requested_memory_kb",
         "granted_memory_kb",

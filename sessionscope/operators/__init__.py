@@ -10,13 +10,17 @@ from .filters import (
     user_sessions,
 )
 from .lookups import (
+    add_batch_details,
+    batch_details_lookup,
     add_batch_utf16,
     add_db_name,
     add_object_name,
     add_page_address,
     add_page_type,
+    add_query_plan,
     add_sql_text,
     db_name_lookup,
+    left_lookup,
     object_name_lookup,
     page_type_lookup,
     query_plan_lookup,
@@ -27,12 +31,15 @@ from .runs import consecutive_runs, snapshot_ordinals
 from .space import session_temp_space_mb, task_space_totals
 
 __all__ = [
+    "add_batch_details",
+    "batch_details_lookup",
     "add_batch_utf16",
     "SessionFilter",
     "add_db_name",
     "add_object_name",
     "add_page_address",
     "add_page_type",
+    "add_query_plan",
     "add_sql_text",
     "blocking_chains",
     "blocking_edges",
@@ -43,6 +50,7 @@ __all__ = [
     "filter_session_or_login",
     "filter_sleeping",
     "head_blockers",
+    "left_lookup",
     "object_name_lookup",
     "page_type_lookup",
     "query_plan_lookup",

@@ -31,15 +31,14 @@ from ..functions import (
 )
 from ..operators import (
     SessionFilter,
-    add_batch_utf16,
+    add_batch_details,
     add_db_name,
-    add_object_name,
     add_page_address,
     add_page_type,
+    add_query_plan,
     add_sql_text,
     exclude_collector,
     filter_sleeping,
-    query_plan_lookup,
     rank_within,
     session_temp_space_mb,
     user_sessions,
@@ -143,10 +142,20 @@ def _join_sessions(facts: DataFrame, sessions: DataFrame) -> DataFrame:
     return facts.join(sessions, KS, "inner").distinct()
 
 
+REQUEST_ID = KS + ["request_id"]
+
+
 def _request_core(t: Telemetry) -> DataFrame:
-    """Requests joined to their session and snapshot (inner: orphans drop out)."""
+    """Requests joined to their session, temp space and snapshot.
+
+    Both session-key joins run back to back on one hash partitioning; only
+    then does the snapshot join (on the coarser snapshot key) reshuffle.
+    Inner joins, so orphan requests and unlisted snapshots drop out.
+    """
     sessions = t.raw("sessions").select(*KS, "host_name", "login_name", "program_name", "is_user_process")
-    return with_snapshot_context(_join_sessions(t.raw("requests"), sessions), t.snapshots())
+    temp = session_temp_space_mb(t.distinct("session_space"), t.distinct("task_space"))
+    core = _join_sessions(t.raw("requests"), sessions).join(temp, KS, "left")
+    return with_snapshot_context(core, t.snapshots())
 
 
 def active_requests(
@@ -165,12 +174,10 @@ def active_requests(
     ties by session and request id.
     """
     df = _select_sessions(_request_core(t), filter)
-    temp = session_temp_space_mb(t.distinct("session_space"), t.distinct("task_space"))
-    df = df.join(temp, KS, "left")
     df = add_db_name(df, t.distinct("db_catalog"))
-    df = add_page_type(add_page_address(df), t.distinct("page_catalog"))
-    df = add_object_name(add_batch_utf16(df, t.raw("sql_texts")), t.distinct("object_catalog"))
-    df = df.join(query_plan_lookup(t.raw("query_plans")), ["instance_id", "plan_handle"], "left")
+    df = add_page_type(add_page_address(df), t.distinct("page_catalog"), REQUEST_ID)
+    df = add_batch_details(df, t.raw("sql_texts"), t.distinct("object_catalog"), REQUEST_ID)
+    df = add_query_plan(df, t.raw("query_plans"), REQUEST_ID)
     seconds_left = F.call_function("div", F.col("estimated_completion_time"), F.lit(1000))
     df = df.withColumn("running_seconds", elapsed_seconds("start_time", "snapshot_ts"))
     report = df.select(
@@ -313,7 +320,7 @@ def sleeping_sessions(
     else:
         df = df.where(SessionFilter.parse(filter).condition())
     df = add_db_name(df, t.distinct("db_catalog"))
-    df = add_sql_text(df, t.raw("sql_texts"), handle_col="most_recent_sql_handle")
+    df = add_sql_text(df, t.raw("sql_texts"), handle_col="most_recent_sql_handle", row_id=["connection_id"])
     df = df.withColumn("running_seconds", elapsed_seconds("connect_time", "snapshot_ts"))
     text = short_duration_text("running_seconds") if compat else duration_text("running_seconds")
     report = df.select(

@@ -42,52 +42,53 @@ def blocking_chains(requests: DataFrame, max_rounds: int = 64) -> DataFrame:
 
     Columns: ``K, session_id, direct_blocker, head_session_id, depth``; depth
     is 1 when the head blocks the session directly.
+
+    Sessions whose pointer already names a head are set aside after each
+    round, so later rounds join only unresolved sessions; the many sessions
+    waiting on one popular head never meet in a join again.
     """
     spark = requests.sparkSession
     work_dir(spark)
     edges = blocking_edges(requests)
-    sizes = edges.groupBy(*K).agg(F.count(F.lit(1)).alias("_blocked_in_snapshot"))
-    state = (
-        edges.join(sizes, K)
-        .select(
-            *K,
-            "session_id",
-            F.col("blocker").alias("direct_blocker"),
-            F.col("blocker").alias("cur"),
-            F.lit(1).alias("depth"),
-            "_blocked_in_snapshot",
-        )
-        .checkpoint(eager=True)
+    blocked = edges.select(*K, F.col("session_id").alias("cur"), F.lit(True).alias("_blocked"))
+    sizes = edges.groupBy(*K).agg(F.count(F.lit(1)).alias("_limit"))
+    start = edges.join(sizes, K).select(
+        *K,
+        "session_id",
+        F.col("blocker").alias("direct_blocker"),
+        F.col("blocker").alias("cur"),
+        F.lit(1).alias("depth"),
+        "_limit",
     )
-    # Pointer jumping on the pairs (session -> current ancestor).
+    # A session whose pointer names an unblocked session has found its head.
+    start = start.join(blocked, K + ["cur"], "left").withColumn("_done", F.col("_blocked").isNull()).drop("_blocked")
+    state = start.checkpoint(eager=True)
+    columns = [*K, "session_id", "direct_blocker", "cur", "depth", "_limit", "_done"]
     for _ in range(max_rounds):
+        pending = state.where(~F.col("_done") & (F.col("depth") <= F.col("_limit")))
+        if pending.isEmpty():
+            break
+        # Every blocked session's current pointer, resolved or not.
         step = state.select(
             *K,
             F.col("session_id").alias("cur"),
             F.col("cur").alias("_next"),
             F.col("depth").alias("_more"),
+            F.col("_done").alias("_next_done"),
         )
-        state = (
-            state.join(step, K + ["cur"], "left")
-            .select(
-                *K,
-                "session_id",
-                "direct_blocker",
-                F.coalesce("_next", "cur").alias("cur"),
-                (F.col("depth") + F.coalesce("_more", F.lit(0))).alias("depth"),
-                "_blocked_in_snapshot",
-                F.col("_next").isNotNull().alias("_moved"),
-            )
-            .checkpoint(eager=True)
+        moved = pending.join(step, K + ["cur"], "inner").select(
+            *K,
+            "session_id",
+            "direct_blocker",
+            F.col("_next").alias("cur"),
+            (F.col("depth") + F.col("_more")).alias("depth"),
+            "_limit",
+            F.col("_next_done").alias("_done"),
         )
-        pending = state.where(F.col("_moved") & (F.col("depth") <= F.col("_blocked_in_snapshot")))
-        if pending.isEmpty():
-            break
-        state = state.drop("_moved")
-    # A session whose pointer still names a blocked session never reached a head.
-    blocked = edges.select(*K, F.col("session_id").alias("cur"))
-    resolved = state.join(blocked, K + ["cur"], "left_anti")
-    return resolved.select(
+        kept = state.join(pending.select(*K, "session_id"), K + ["session_id"], "left_anti")
+        state = kept.select(*columns).unionByName(moved.select(*columns)).checkpoint(eager=True)
+    # Sessions still unresolved sit on a cycle or lead into one: no head.
+    return state.where(F.col("_done")).select(
         *K,
         "session_id",
         "direct_blocker",

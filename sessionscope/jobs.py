@@ -383,3 +383,18 @@ def stream_idle_transactions(spark: SparkSession, root: str) -> DataFrame:
 def stream_blocking_alerts(spark: SparkSession, root: str) -> DataFrame:
     return _streamed(spark, root, history.blocking_alerts, "stream-blocking")
 
+
+
+# Further analyses ----------------------------------------------------------------
+
+
+def tempdb_usage_by_login(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.tempdb_usage_by_login(_t(spark, root))
+
+
+def grant_waits_by_login(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.grant_waits_by_login(_t(spark, root))
+
+
+def idle_transaction_age_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return fleet.idle_transaction_age_buckets(_t(spark, root))

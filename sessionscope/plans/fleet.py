@@ -35,7 +35,7 @@ from ..operators import (
     user_sessions,
 )
 from ..sources import K, KS, Telemetry, with_snapshot_context
-from .reports import sleeping_sessions
+from .reports import idle_transactions, sleeping_sessions
 
 
 def _listed(t: Telemetry, name: str) -> DataFrame:
@@ -452,3 +452,56 @@ def sleeping_session_age_buckets(t: Telemetry) -> DataFrame:
     )
     rows = sleeping_sessions(t).select("instance_id", bucket.alias("bucket"))
     return rows.groupBy("instance_id", "bucket").agg(F.count(F.lit(1)).alias("connections"))
+
+
+def tempdb_usage_by_login(t: Telemetry) -> DataFrame:
+    """Net temp space per folded login and day, to find who fills temp storage.
+
+    Sums and peaks the per-session net user-object and internal-object MB of
+    user sessions; sessions without a figure are skipped.  Temp space is
+    computed per session first, so the join to sessions is one-to-one.
+    """
+    mb = session_temp_space_mb(t.distinct("session_space"), t.distinct("task_space")).where(
+        F.col("user_obj_in_tempdb_MB").isNotNull()
+    )
+    sessions = user_sessions(_listed(t, "sessions")).select(*KS, "login_name")
+    df = mb.join(sessions, KS, "inner")
+    return df.groupBy(fold("login_name").alias("_login"), snapshot_date().alias("snapshot_date")).agg(
+        F.min("login_name").alias("login_name"),
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("user_obj_in_tempdb_MB").alias("user_mb"),
+        F.sum("internal_obj_in_tempdb_MB").alias("internal_mb"),
+        F.max("user_obj_in_tempdb_MB").alias("peak_user_mb"),
+    ).select("login_name", "snapshot_date", "sessions", "user_mb", "internal_mb", "peak_user_mb")
+
+
+def grant_waits_by_login(t: Telemetry) -> DataFrame:
+    """Requests still waiting for a memory grant, per instance and folded login.
+
+    A request waits when it asked for memory and was granted none yet.
+    Reports how many waited, in how many snapshots, and how much they asked for.
+    """
+    waiting = _listed(t, "requests").where(
+        F.col("requested_memory_kb").isNotNull() & F.col("granted_memory_kb").isNull()
+    )
+    sessions = _listed(t, "sessions").select(*KS, "login_name")
+    df = waiting.select(*KS, "requested_memory_kb").join(sessions, KS, "inner")
+    return df.groupBy("instance_id", fold("login_name").alias("_login")).agg(
+        F.min("login_name").alias("login_name"),
+        F.count(F.lit(1)).alias("waiting_requests"),
+        F.countDistinct("snapshot_ts").alias("snapshots"),
+        F.sum("requested_memory_kb").alias("requested_kb"),
+    ).select("instance_id", "login_name", "waiting_requests", "snapshots", "requested_kb")
+
+
+def idle_transaction_age_buckets(t: Telemetry) -> DataFrame:
+    """Histogram of how long idle-in-transaction sessions have been logged in, per instance."""
+    s = F.col("running_seconds")
+    bucket = (
+        F.when(s < 60, AGE_BUCKETS[0])
+        .when(s < 3600, AGE_BUCKETS[1])
+        .when(s < 86400, AGE_BUCKETS[2])
+        .otherwise(AGE_BUCKETS[3])
+    )
+    rows = idle_transactions(t).select("instance_id", bucket.alias("bucket"))
+    return rows.groupBy("instance_id", "bucket").agg(F.count(F.lit(1)).alias("sessions"))

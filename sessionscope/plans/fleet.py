@@ -450,7 +450,7 @@ def sleeping_session_age_buckets(t: Telemetry) -> DataFrame:
         .when(s < 86400, AGE_BUCKETS[2])
         .otherwise(AGE_BUCKETS[3])
     )
-    rows = sleeping_sessions(t).select("instance_id", bucket.alias("bucket"))
+    rows = sleeping_sessions(t, with_text=False).select("instance_id", bucket.alias("bucket"))
     return rows.groupBy("instance_id", "bucket").agg(F.count(F.lit(1)).alias("connections"))
 
 

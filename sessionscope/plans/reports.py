@@ -301,6 +301,7 @@ def sleeping_sessions(
     filter: str | None = None,
     order_by: str | None = None,
     compat: bool = False,
+    with_text: bool = True,
 ) -> DataFrame:
     """Every connection of a sleeping user session, with its last batch text.
 
@@ -309,7 +310,8 @@ def sleeping_sessions(
     connection was made; with ``compat`` it is the minute-only form that
     wraps every hour.  A filter replaces only the collector exclusion: the
     user and sleeping tests always apply.  ``order_by='DURATION'`` adds
-    ``duration_rank``.
+    ``duration_rank``.  ``with_text=False`` skips the batch-text lookup
+    (the column is NULL) for callers that only count connections.
     """
     sessions = t.raw("sessions").drop("memory_usage", "login_time")
     df = _join_sessions(t.raw("connections"), sessions)
@@ -320,7 +322,10 @@ def sleeping_sessions(
     else:
         df = df.where(SessionFilter.parse(filter).condition())
     df = add_db_name(df, t.distinct("db_catalog"))
-    df = add_sql_text(df, t.raw("sql_texts"), handle_col="most_recent_sql_handle", row_id=["connection_id"])
+    if with_text:
+        df = add_sql_text(df, t.raw("sql_texts"), handle_col="most_recent_sql_handle", row_id=["connection_id"])
+    else:
+        df = df.withColumn("text", F.lit(None).cast("string"))
     df = df.withColumn("running_seconds", elapsed_seconds("connect_time", "snapshot_ts"))
     text = short_duration_text("running_seconds") if compat else duration_text("running_seconds")
     report = df.select(

@@ -174,13 +174,18 @@ def active_requests(
     ties by session and request id.
     """
     df = _select_sessions(_request_core(t), filter)
+    df = df.withColumn("running_seconds", elapsed_seconds("start_time", "snapshot_ts"))
+    df = df.withColumn("running_time", duration_text("running_seconds"))
+    # Rank before the lookups: they are left joins on one row per key, so
+    # they keep every row, and the ranking's passes then carry no texts or
+    # plans.
+    df, rank_col = _ranked(df, order_by, compat, ("session_id", "request_id"), "cpu_time")
     df = add_db_name(df, t.distinct("db_catalog"))
     df = add_page_type(add_page_address(df), t.distinct("page_catalog"), REQUEST_ID)
     df = add_batch_details(df, t.raw("sql_texts"), t.distinct("object_catalog"), REQUEST_ID)
     df = add_query_plan(df, t.raw("query_plans"), REQUEST_ID)
     seconds_left = F.call_function("div", F.col("estimated_completion_time"), F.lit(1000))
-    df = df.withColumn("running_seconds", elapsed_seconds("start_time", "snapshot_ts"))
-    report = df.select(
+    return df.select(
         "instance_id",
         "snapshot_ts",
         "session_id",
@@ -190,7 +195,7 @@ def active_requests(
         "db_name",
         "status",
         "command",
-        duration_text("running_seconds").alias("running_time"),
+        "running_time",
         "cpu_time",
         F.col("blocking_session_id").alias("blk_by"),
         F.col("open_transaction_count").alias("open_tran_count"),
@@ -213,27 +218,31 @@ def active_requests(
         duration_text(seconds_left).alias("est_time_to_go"),
         add_seconds("snapshot_ts", seconds_left).alias("est_completion_time"),
         "running_seconds",
+        *rank_col,
     )
-    return _ranked(report, order_by, compat, ("session_id", "request_id"), "cpu_time")
 
 
 def _ranked(
-    report: DataFrame,
+    rows: DataFrame,
     order_by: str | None,
     compat: bool,
     ids: tuple[str, str],
     cpu_col: str | None,
-) -> DataFrame:
+) -> tuple[DataFrame, list[str]]:
+    """Add the rank ``order_by`` asks for; returns the rows and the rank column, if any.
+
+    Needs ``running_seconds`` and ``running_time`` for ``'DURATION'``.
+    """
     if order_by is None:
-        return report
+        return rows, []
     order = order_by.upper()
     tie_break = [F.col(c).asc() for c in ids]
     if order == "CPU" and cpu_col is not None:
-        return rank_within(report, K, [F.col(cpu_col).desc(), *tie_break], "cpu_rank")
+        return rank_within(rows, K, [F.col(cpu_col).desc(), *tie_break], "cpu_rank"), ["cpu_rank"]
     if order == "DURATION":
         key: Column = F.col("running_time") if compat else F.col("running_seconds")
-        return rank_within(report, K, [key.desc(), *tie_break], "duration_rank")
-    return report
+        return rank_within(rows, K, [key.desc(), *tie_break], "duration_rank"), ["duration_rank"]
+    return rows, []
 
 
 def idle_transactions(t: Telemetry) -> DataFrame:
@@ -321,14 +330,18 @@ def sleeping_sessions(
         df = exclude_collector(df)
     else:
         df = df.where(SessionFilter.parse(filter).condition())
+    df = df.withColumn("running_seconds", elapsed_seconds("connect_time", "snapshot_ts"))
+    text = short_duration_text("running_seconds") if compat else duration_text("running_seconds")
+    df = df.withColumn("running_time", text)
+    rank_col: list[str] = []
+    if order_by is not None and order_by.upper() == "DURATION":
+        df, rank_col = _ranked(df, order_by, compat, ("session_id", "connection_id"), None)
     df = add_db_name(df, t.distinct("db_catalog"))
     if with_text:
         df = add_sql_text(df, t.raw("sql_texts"), handle_col="most_recent_sql_handle", row_id=["connection_id"])
     else:
         df = df.withColumn("text", F.lit(None).cast("string"))
-    df = df.withColumn("running_seconds", elapsed_seconds("connect_time", "snapshot_ts"))
-    text = short_duration_text("running_seconds") if compat else duration_text("running_seconds")
-    report = df.select(
+    return df.select(
         "instance_id",
         "snapshot_ts",
         "session_id",
@@ -339,13 +352,11 @@ def sleeping_sessions(
         "db_name",
         "status",
         "open_transaction_count",
-        text.alias("running_time"),
+        "running_time",
         F.col("text").alias("most_recent_sql_handle"),
         "running_seconds",
+        *rank_col,
     )
-    if order_by is not None and order_by.upper() == "CPU":
-        return report
-    return _ranked(report, order_by, compat, ("session_id", "connection_id"), None)
 
 
 def activity(

@@ -297,6 +297,10 @@ def head_blockers(spark: SparkSession, root: str) -> DataFrame:
     return history.head_blocker_report(_t(spark, root))
 
 
+def blocking_duration_by_head(spark: SparkSession, root: str) -> DataFrame:
+    return history.blocking_duration_by_head(_t(spark, root))
+
+
 def recurring_head_blockers(spark: SparkSession, root: str) -> DataFrame:
     return history.recurring_head_blockers(_t(spark, root))
 

@@ -47,9 +47,13 @@ def rank_within(
     spark = df.sparkSession
     work_dir(spark)
     keys = [F.col(c).asc() for c in by] + order
+    # Without an explicit count the range exchange starts from the session's
+    # shuffle partitions and adaptive execution may merge neighbouring small
+    # ranges; a merged partition is still one contiguous key range, so the
+    # offsets below stay exact.
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     tagged = (
-        df.repartitionByRange(_partitions(df, partitions), *keys)
-        .sortWithinPartitions(*keys)
+        ranged.sortWithinPartitions(*keys)
         .withColumn("_rid", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright("_rid", _PART_SHIFT))
         .checkpoint(eager=True)

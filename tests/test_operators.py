@@ -21,6 +21,29 @@ def test_rank_within_with_a_hot_group(spark):
     assert got == expected
 
 
+def test_rank_within_when_adaptive_execution_merges_ranges(spark):
+    rnd = random.Random(17)
+    rows = [("hot", rnd.randint(0, 9), i) for i in range(2000)]
+    rows += [(f"g{i % 7}", rnd.randint(0, 2), 5000 + i) for i in range(70)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
+    before = {k: spark.conf.get(k) for k in keys}
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    spark.conf.set("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    try:
+        ranked = rank_within(df, ["g"], [F.col("v").asc(), F.col("id").desc()], "rank")
+        got = {(r.g, r.id): r.rank for r in ranked.collect()}
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1], -r[2]))
+        expected.update({(g, r[2]): i + 1 for i, r in enumerate(ordered)})
+    assert got == expected
+
+
 def test_top_k_within(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice("abc"), rnd.randint(0, 50), i) for i in range(2000)]

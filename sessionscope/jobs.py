@@ -285,6 +285,10 @@ def session_lifetimes(spark: SparkSession, root: str) -> DataFrame:
     return history.session_lifetimes(_t(spark, root))
 
 
+def session_memory_growth(spark: SparkSession, root: str) -> DataFrame:
+    return history.session_memory_growth(_t(spark, root))
+
+
 def persistent_idle_transactions(spark: SparkSession, root: str) -> DataFrame:
     return history.persistent_idle_transactions(_t(spark, root))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import elapsed_seconds, fold, micros_between
+from ..functions import elapsed_seconds, fold, memory_gb, micros_between
 from ..operators import (
     blocking_chains,
     consecutive_runs,
@@ -138,6 +138,38 @@ def session_lifetimes(t: Telemetry) -> DataFrame:
     )
 
 
+def session_memory_growth(t: Telemetry) -> DataFrame:
+    """User session identities whose memory grew from their first to their last sighting.
+
+    A long-lived session whose memory keeps rising points at a leak or a
+    runaway batch.  Memory is compared at the identity's first and last
+    snapshot (the smaller value if a snapshot holds two rows of it at the
+    first, the larger at the last); identities seen once are left out.
+    Struct extremes keep this one aggregate, combined on each executor, so
+    a session seen in every snapshot never needs a window.
+    """
+    rows = user_sessions(t.table("sessions")).select(*KS, "login_time", "login_name", "memory_usage")
+    spans = rows.groupBy(*IDENTITY).agg(
+        F.min(F.struct("snapshot_ts", "memory_usage")).alias("_first"),
+        F.max(F.struct("snapshot_ts", "memory_usage")).alias("_last"),
+        F.max(F.struct("snapshot_ts", "login_name")).alias("_name"),
+        F.max("memory_usage").alias("_peak"),
+        F.countDistinct("snapshot_ts").alias("snapshots"),
+    )
+    first, last = F.col("_first.memory_usage"), F.col("_last.memory_usage")
+    return spans.where((F.col("snapshots") >= 2) & (last > first)).select(
+        *IDENTITY,
+        fold("_name.login_name").alias("login_name"),
+        F.col("_first.snapshot_ts").alias("first_seen"),
+        F.col("_last.snapshot_ts").alias("last_seen"),
+        "snapshots",
+        memory_gb(first).alias("first_memory_gb"),
+        memory_gb(last).alias("last_memory_gb"),
+        memory_gb("_peak").alias("peak_memory_gb"),
+        memory_gb(last - first).alias("growth_gb"),
+    )
+
+
 def _runs(rows: DataFrame, ordinals: DataFrame, value_aggs: list) -> DataFrame:
     """Maximal runs (two or more consecutive snapshots) per identity."""
     labelled = consecutive_runs(rows.join(ordinals, K), IDENTITY)

@@ -28,7 +28,7 @@ def _t(spark: SparkSession, root: str) -> Telemetry:
 
 
 def _current(t: Telemetry) -> Telemetry:
-    return t.with_manifest(latest_snapshots(t.snapshots()))
+    return t.with_manifest(latest_snapshots(t.snapshots())).within_manifest()
 
 
 # Reports -------------------------------------------------------------------

@@ -18,6 +18,8 @@ stream gives the reports of just those snapshots.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,23 +43,50 @@ class Telemetry:
         layout: str = DEFAULT_LAYOUT,
         fmt: str = "parquet",
         manifest: DataFrame | None = None,
+        time_range: tuple[datetime, datetime] | None = None,
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
         self.fmt = fmt
         self._manifest = manifest
+        self._time_range = time_range
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
 
     def raw(self, name: str) -> DataFrame:
-        """The table as delivered, read with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).format(self.fmt).load(self.path(name))
+        """The table as delivered, read with its declared schema.
+
+        Within a time range (see :meth:`within`), tables keyed by snapshot
+        keep only rows whose ``snapshot_ts`` lies inside it.
+        """
+        df = self.spark.read.schema(SCHEMAS[name]).format(self.fmt).load(self.path(name))
+        if self._time_range is not None and "snapshot_ts" in SCHEMAS[name].fieldNames():
+            lo, hi = (F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz") for v in self._time_range)
+            df = df.where(F.col("snapshot_ts").between(lo, hi))
+        return df
 
     def with_manifest(self, manifest: DataFrame) -> "Telemetry":
         """The same tables seen through another manifest (a subset of snapshots)."""
-        return Telemetry(self.spark, self.root, self.layout, self.fmt, manifest)
+        return Telemetry(self.spark, self.root, self.layout, self.fmt, manifest, self._time_range)
+
+    def within(self, first: datetime, last: datetime) -> "Telemetry":
+        """The same tables, reading only snapshots taken from ``first`` to ``last``.
+
+        The bound is a plain column filter, so it reaches the file scan:
+        Parquet skips row groups whose ``snapshot_ts`` statistics lie outside
+        it, and a layout partitioned by date can prune whole folders.  Use it
+        when the manifest is a small, recent subset (a stream's micro-batch,
+        the newest snapshots) so a report does not read the whole history to
+        find a few snapshots.
+        """
+        return Telemetry(self.spark, self.root, self.layout, self.fmt, self._manifest, (first, last))
+
+    def within_manifest(self) -> "Telemetry":
+        """The tables bounded to the time range the manifest spans (one small aggregate)."""
+        first, last = self.snapshots().agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
+        return self if first is None else self.within(first, last)
 
     def snapshots(self) -> DataFrame:
         """The manifest: one row per complete snapshot."""

@@ -2,8 +2,9 @@
 
 The manifest is the stream: the collector writes a snapshot's manifest row
 last, so when a manifest file appears, every fact row of its snapshots has
-already landed.  Each micro-batch re-reads the fact tables, restricts them to
-the batch's snapshots and runs an ordinary batch report, written to its own
+already landed.  Each micro-batch re-reads the fact tables over the time span
+of its snapshots (a filter the Parquet scan applies to row-group statistics),
+restricts them to the batch's snapshots and runs an ordinary batch report, written to its own
 ``batch_id=N`` folder with overwrite semantics.  Progress lives in the
 checkpoint folder: after a stop or a lost driver the query resumes at the
 first uncommitted batch, and a batch replayed after a failure overwrites its
@@ -50,7 +51,10 @@ def stream_report(
     )
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        report = build(Telemetry(batch.sparkSession, root).with_manifest(batch))
+        # Fact tables are read only over the time span of the batch's
+        # snapshots, so a batch costs what it holds, not the whole history.
+        t = Telemetry(batch.sparkSession, root).with_manifest(batch).within_manifest()
+        report = build(t)
         report.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
 
     writer = manifest.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)

@@ -5,6 +5,7 @@
 * Connection counts add up to the connections they were counted from.
 * A report over two snapshots is the union of the reports over each one,
   ranks included, because every report works per snapshot.
+* Reading only the time span the manifest covers changes no report.
 """
 
 import os
@@ -22,7 +23,7 @@ from sessionscope.operators import (
     add_query_plan,
     add_sql_text,
 )
-from sessionscope.sources import K, KS, with_snapshot_context
+from sessionscope.sources import K, KS, latest_snapshots, with_snapshot_context
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
@@ -84,3 +85,11 @@ def test_two_snapshots_give_the_union_of_each(t, args):
     both = activity(t.with_manifest(picked[0].unionByName(picked[1])), **args)
     each = [activity(t.with_manifest(m), **args) for m in picked]
     assert normalised_rows(both.collect()) == normalised_rows(each[0].collect()) + normalised_rows(each[1].collect())
+
+
+@pytest.mark.parametrize("info", [None, "IDLE", "COUNT", "SLEEPING"])
+def test_reading_only_the_manifest_time_span_changes_nothing(t, info):
+    newest = t.with_manifest(latest_snapshots(t.snapshots()))
+    plain = activity(newest, info=info)
+    bounded = activity(newest.within_manifest(), info=info)
+    assert normalised_rows(bounded.collect()) == normalised_rows(plain.collect())

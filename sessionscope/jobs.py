@@ -305,6 +305,10 @@ def blocking_duration_by_head(spark: SparkSession, root: str) -> DataFrame:
     return history.blocking_duration_by_head(_t(spark, root))
 
 
+def idle_head_blockers(spark: SparkSession, root: str) -> DataFrame:
+    return history.idle_head_blockers(_t(spark, root))
+
+
 def recurring_head_blockers(spark: SparkSession, root: str) -> DataFrame:
     return history.recurring_head_blockers(_t(spark, root))
 

@@ -244,6 +244,34 @@ def blocking_duration_by_head(t: Telemetry) -> DataFrame:
     )
 
 
+def idle_head_blockers(t: Telemetry) -> DataFrame:
+    """Head blockers that are idle inside a transaction, per snapshot.
+
+    Such a session runs no request, so the sessions it holds up wait on
+    locks its open transaction still keeps: usually an application that
+    did not commit.  Heads come from the blocking chains and idleness from
+    the idle-transaction report, so both keep their own rules; the join on
+    the session key keeps only heads of listed snapshots.
+    ``seconds_since_login`` is the idle report's running time.
+    """
+    heads = head_blockers(blocking_chains(t.distinct("requests"))).withColumnRenamed("head_session_id", "session_id")
+    idle = idle_transactions(t).select(
+        *KS, "login_name", "host_name", "program_name", "db_name", "open_transaction_count", "running_seconds"
+    )
+    return heads.join(idle, KS).select(
+        *K,
+        F.col("session_id").alias("head_session_id"),
+        "login_name",
+        "host_name",
+        "program_name",
+        "db_name",
+        "blocked_sessions",
+        "max_depth",
+        "open_transaction_count",
+        F.col("running_seconds").alias("seconds_since_login"),
+    )
+
+
 def recurring_head_blockers(t: Telemetry) -> DataFrame:
     """Head blockers that stay at the head over consecutive snapshots.
 

@@ -1,7 +1,7 @@
 """Declared schemas of the telemetry tables.
 
 Every table is read with one of these schemas instead of relying on schema
-inference, so a file that drifts from the contract fails loudly at read time
+inference, so a file that drifts from its declared layout fails loudly at read time
 rather than producing silently different reports.
 
 ``K`` is the snapshot key shared by all fact tables: one collected snapshot of

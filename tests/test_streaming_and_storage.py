@@ -86,3 +86,16 @@ def test_archive_and_ingest_rerun_replace_not_append(spark, scratch):
     assert first == second
     clean = spark.read.parquet(f"{scratch}/ingest/clean/sessions")
     assert clean.count() == 15 and os.path.isdir(f"{scratch}/ingest/quarantine/sessions")
+
+
+def test_archive_writes_one_file_per_date_at_small_size(spark, data_root, scratch):
+    t = Telemetry(spark, os.path.join(data_root, "sf0.001"))
+    out = f"{scratch}/archive"
+    written = maintenance.archive_reports(t, out).collect()
+    assert written
+    for report in maintenance.REPORT_NAMES:
+        folder = os.path.join(out, report)
+        for date_dir in os.listdir(folder):
+            if date_dir.startswith("snapshot_date="):
+                files = [f for f in os.listdir(os.path.join(folder, date_dir)) if f.endswith(".parquet")]
+                assert len(files) == 1, (report, date_dir, files)

@@ -1,16 +1,24 @@
 """Physical plans stay in the JVM and avoid pairwise joins."""
 
+import inspect
 import os
 
 import pytest
 
 from sessionscope import jobs
 
-PLANNED = [
-    "active_requests", "active_requests_by_cpu", "idle_transactions", "connection_counts", "sleeping_sessions",
-    "statement_text", "query_fingerprint_cpu", "object_hotspots", "login_activity_daily", "session_churn",
-    "snapshot_completeness", "handle_coverage", "top_cpu_statements", "memory_top_sessions", "page_wait_hotspots",
-]
+# Jobs that store data or run streams are planned as writes; every other
+# job returns a plan that can be inspected without running it.
+WRITERS = {"ingest_telemetry", "archive_reports", "merge_session_history"}
+PLANNED = sorted(
+    name
+    for name, fn in vars(jobs).items()
+    if inspect.isfunction(fn)
+    and fn.__module__ == jobs.__name__
+    and not name.startswith("_")
+    and not name.startswith("stream_")
+    and name not in WRITERS
+)
 
 
 def plan_text(df, capsys):
@@ -37,3 +45,17 @@ def test_projection_reaches_the_scan(spark, data_root, capsys):
     schemas = [line for line in text.splitlines() if "ReadSchema" in line and "session_id" in line]
     # The count report never reads memory, host names or login times.
     assert schemas and all("memory_usage" not in s and "host_name" not in s for s in schemas)
+
+
+def test_current_report_bounds_its_fact_scans(spark, data_root, capsys):
+    text = plan_text(jobs.current_active_requests(spark, os.path.join(data_root, "sf0.001")), capsys)
+    lines = text.splitlines()
+    scans = [i for i, line in enumerate(lines) if "Scan parquet" in line]
+    bounded = {
+        table
+        for i in scans
+        for table in ("requests", "sessions", "session_space", "task_space")
+        if any(f"{table}.parquet" in line for line in lines[i : i + 4])
+        and any("GreaterThanOrEqual(snapshot_ts" in line for line in lines[i : i + 8])
+    }
+    assert bounded == {"requests", "sessions", "session_space", "task_space"}

@@ -75,8 +75,11 @@ def statement_text(
     return statement_from_utf16(utf16(text), start_offset, end_offset)
 
 
-# A quoted string literal, with '' as an escaped quote inside it.
-STRING_LITERAL = r"'(?:[^']|'')*'"
+# A quoted string literal, with '' as an escaped quote inside it.  Written
+# as runs of non-quote characters between escaped quotes: the plainer
+# '(?:[^']|'')*' matches the same text but recurses once per character in
+# the JVM's regex engine, so one long literal overflows the task's stack.
+STRING_LITERAL = r"'[^']*(?:''[^']*)*'"
 # A number that is not part of an identifier such as t1 or col_2.
 STANDALONE_NUMBER = r"(?<![A-Za-z0-9_@#$.])[0-9]+(?:\.[0-9]+)?(?![A-Za-z0-9_])"
 

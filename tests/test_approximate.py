@@ -75,3 +75,22 @@ def test_fingerprint_rules(spark):
     rows = [("SELECT  a1 FROM t2 WHERE x = 'it''s' AND y = 42.5",), ("  Exec  P 7 ",)]
     got = [r[0] for r in spark.createDataFrame(rows, "s string").select(fingerprint("s")).collect()]
     assert got == ["select a1 from t2 where x = ? and y = ?", "exec p ?"]
+
+
+def test_fingerprint_of_long_and_tricky_literals(spark):
+    from sessionscope.functions import fingerprint
+
+    # Made-up statements for the test: a literal longer than any stack-bound
+    # recursion allows, escaped quotes at the edges, an empty literal, two
+    # adjacent literals and an unterminated one.
+    rows = [
+        "select '" + "x" * 200000 + "' from t",
+        "where a = '''' and b = 'x''' and c = ''",
+        "values ('a''b''c', 'd')",
+        "select 'open'' quote, 1 from t",
+        "x = 'it''s''' || 'ok' 7",
+    ]
+    df = spark.createDataFrame([(r,) for r in rows], "s string")
+    got = [r[0] for r in df.select(fingerprint("s")).collect()]
+    assert got == [python_fingerprint(r) for r in rows]
+    assert got[0] == "select ? from t"

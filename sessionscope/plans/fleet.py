@@ -160,7 +160,10 @@ def query_fingerprint_cpu(t: Telemetry) -> DataFrame:
     once per request.
     """
     offsets = ["statement_start_offset", "statement_end_offset"]
-    per_statement = add_sql_text(_requests_per_handle(t, offsets), t.raw("sql_texts"))
+    # The statements are few bytes but cost regular-expression CPU, which
+    # byte-sized adaptive partitions cannot see: spread them over every core.
+    statements = _requests_per_handle(t, offsets).repartition(t.spark.sparkContext.defaultParallelism)
+    per_statement = add_sql_text(statements, t.raw("sql_texts"))
     printed = per_statement.withColumn("_statement", statement_text("text")).where(
         F.col("_statement").isNotNull()
     )

@@ -76,7 +76,7 @@ class Telemetry:
 
         The bound is a plain column filter, so it reaches the file scan:
         Parquet skips row groups whose ``snapshot_ts`` statistics lie outside
-        it, and a layout partitioned by date can prune whole folders.  Use it
+        it.  Use it
         when the manifest is a small, recent subset (a stream's micro-batch,
         the newest snapshots) so a report does not read the whole history to
         find a few snapshots.

@@ -2,6 +2,8 @@
 
 import random
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from sessionscope.operators import blocking_chains, head_blockers, rank_within, top_k_within
@@ -96,3 +98,17 @@ def test_blocking_chains_with_trees_chains_and_cycles(spark):
     heads = {r.head_session_id: (r.blocked_sessions, r.max_depth) for r in head_blockers(chains).collect()}
     assert heads[100] == (41, 41)
     assert 300 not in heads and 400 not in heads
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 3)), min_size=0, max_size=60))
+def test_rank_within_matches_sorting_for_any_input(spark, values):
+    rows = [(g, v, i) for i, (g, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    ranked = rank_within(df, ["g"], [F.col("v").desc(), F.col("id").asc()], "rank", 5)
+    got = {(r.g, r.id): r.rank for r in ranked.collect()}
+    expected = {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
+        expected.update({(g, r[2]): i + 1 for i, r in enumerate(ordered)})
+    assert got == expected

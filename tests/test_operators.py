@@ -112,3 +112,19 @@ def test_rank_within_matches_sorting_for_any_input(spark, values):
         ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))
         expected.update({(g, r[2]): i + 1 for i, r in enumerate(ordered)})
     assert got == expected
+
+
+@settings(max_examples=8, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 3)), min_size=0, max_size=60),
+    st.integers(1, 25),
+)
+def test_top_k_within_matches_sorting_for_any_input(spark, values, k):
+    rows = [(g, v, i) for i, (g, v) in enumerate(values)]
+    df = spark.createDataFrame(rows, "g string, v int, id int")
+    got = sorted((r.g, r.k, r.id) for r in top_k_within(df, ["g"], [F.col("v").desc(), F.col("id").asc()], k, "k", 3).collect())
+    expected = []
+    for g in {r[0] for r in rows}:
+        ordered = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))[:k]
+        expected += [(g, i + 1, r[2]) for i, r in enumerate(ordered)]
+    assert got == sorted(expected)

@@ -50,18 +50,22 @@ def with_units(rows: DataFrame, key: str, id_col: str, block_rows: int) -> DataF
     """Add the unit (``key``, lo, hi) in which rows meet, and ``own``, the block of the row.
 
     A group of up to ``block_rows`` rows is one unit.  A larger one is dealt
-    into blocks, and there is a unit for each pair of blocks.
+    into blocks, and there is a unit for each pair of blocks.  Rows that are alone
+    in their group meet nobody and are left out.
     """
-    sizes = rows.groupBy(F.col(key).alias("_key")).agg(F.ceil(F.count("*") / block_rows).cast("int").alias("_blocks"))
-    met = rows.join(sizes.where("_blocks > 1"), F.col(key) == F.col("_key"), "left").drop("_key")
+    sizes = rows.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
+    met = rows.join(sizes.select(key, F.ceil(F.col("_n") / block_rows).cast("int").alias("_blocks")), key)
     met = met.withColumn("own", F.when(F.col("_blocks") > 1, F.pmod(F.xxhash64(id_col), F.col("_blocks"))).otherwise(0).cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.coalesce("_blocks", F.lit(1)) - 1))
+    other = F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))
     met = met.withColumn("_other", other).drop("_blocks")
     return met.withColumns({"lo": F.least("own", "_other"), "hi": F.greatest("own", "_other")}).drop("_other")
 
 
-def by_unit(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table | None], schema: str) -> DataFrame:
-    """Hand each unit's rows to ``work``, one unit in memory at a time."""
+def by_unit(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table | None], schema: str, together: int = 0) -> DataFrame:
+    """Hand the rows of each unit to ``work``, one unit in memory at a time.
+
+    With ``together``, small units are handed over together, up to about so many rows.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -79,7 +83,8 @@ def by_unit(rows: DataFrame, key: str, work: Callable[[pa.Table], pa.Table | Non
             cuts = [0, *(np.flatnonzero((np.diff(unit, axis=1) != 0).any(axis=0)) + 1), batch.num_rows]
             for start, end in zip(cuts, cuts[1:]):
                 if tuple(unit[:, start]) != last:
-                    yield from done()
+                    if sum(part.num_rows for part in held) >= together:
+                        yield from done()
                     last = tuple(unit[:, start])
                 held.append(batch.slice(start, end - start))
         yield from done()

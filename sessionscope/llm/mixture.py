@@ -143,3 +143,10 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
     found = sized.join(taken, "doc_id", "left")
     return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The documents of the mix, a row for each pass that takes any of their words; all columns stay."""
+    _, pieces = mixed(docs, id_col=id_col, **options)
+    taken = pieces.select(F.col("doc_id").alias(id_col), "pass").distinct().drop("pass")
+    return docs.join(taken, id_col).select(docs.columns)

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, exact_copies, mixture, near_texts, secrets
+from . import byte_bpe, chats, exact_copies, mixture, near_texts, near_vectors, quality, secrets, toxicity
+from . import personal_data as personal
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,3 +64,35 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     found = found.withColumn("open", F.filter("all", lambda s: ~s["decoded"]))
     counts = [_count(F.col("open"), kind).alias(f"n_{kind}") for kind in secrets.KINDS]
     return found.select("doc_id", *counts, F.sha2(_joined(F.col("open")).cast("binary"), 256).alias("base_sha256"), _joined(F.col("all")).alias("spans"))
+
+
+def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with a cosine of at least 0.95 to others, and their components."""
+    return near_vectors.near_vectors(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """How unfit for training each document looks, and whether it is kept."""
+    return quality.quality_scores(_documents(spark, folder))
+
+
+def toxic_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """How toxic each document is; a quarter of all ids is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    return toxicity.toxicity_scores(_documents(spark, folder), labels, held_out)
+
+
+def chat_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that isn't the beginning of another, rendered for training."""
+    return chats.chat_texts(spark.read.parquet(f"{folder}/conversations.parquet"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Addresses and numbers in each document, and the words that would give them away."""
+    documents = _documents(spark, folder)
+    found = documents.select("doc_id").join(personal.personal_spans(documents), "doc_id", "left")
+    found = found.withColumn("spans", F.coalesce("spans", F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")))
+    base = F.filter("spans", lambda s: s["kind"] != "term")
+    counts = [_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(_joined(base).cast("binary"), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))

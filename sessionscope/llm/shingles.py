@@ -12,6 +12,7 @@ Python object is made per word.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +47,18 @@ def slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.A
         start = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(words per text, hash of every word in order)."""
+@dataclass
+class Words:
+    """The words of several texts: how many each text has, and every word's hash, length and bytes."""
+
+    counts: np.ndarray
+    hashes: np.ndarray
+    lengths: np.ndarray
+    raw: np.ndarray
+
+
+def words_of(texts: pa.Array) -> Words:
+    """Find and hash the words of each text; null is empty."""
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
@@ -55,7 +66,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     bounds = bounds - bounds[0]
     inside = np.flatnonzero(~_SPACE[raw])
     if not len(inside):
-        return np.zeros(len(texts), np.int64), np.zeros(0, np.uint64)
+        return Words(np.zeros(len(texts), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), raw[:0])
     first = np.zeros(len(raw) + 1, bool)
     first[bounds[:-1]] = True  # a word ends with its text
     begins = np.empty(len(inside), bool)
@@ -66,14 +77,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(inside)) - np.repeat(starts, lengths)
     power = np.full(int(lengths.max()), _STEP, np.uint64)
     power[0] = 1
-    hashes = mix(np.add.reduceat(_BYTE[raw[inside]] * np.multiply.accumulate(power)[place], starts))
-    at = np.searchsorted(inside[starts], bounds)
-    return np.diff(at), hashes
+    raw = raw[inside]
+    hashes = mix(np.add.reduceat(_BYTE[raw] * np.multiply.accumulate(power)[place], starts))
+    return Words(np.diff(np.searchsorted(inside[starts], bounds)), hashes, lengths, raw)
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """(set size per text, the sorted distinct shingle hashes of each text in turn)."""
-    n_words, words = word_hashes(texts)
+    found = words_of(texts)
+    n_words, words = found.counts, found.hashes
     n_runs = np.where(n_words >= width, n_words - width + 1, np.minimum(n_words, 1))
     total = int(n_runs.sum())
     if not total:

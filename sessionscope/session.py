@@ -8,6 +8,8 @@ temporary folder.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,11 +36,14 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from the session (``SparkContext.setCheckpointDir`` or the
-    ``spark.checkpoint.dir`` setting); it is an error when neither is set,
-    because a silently chosen local folder would not survive a lost executor.
+    ``spark.checkpoint.dir`` setting).  Where neither is set, a master that
+    runs everything in one process gets a temporary folder; on a cluster it is
+    an error, because a local folder would not survive a lost executor.
     """
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder and re.fullmatch(r"local(\[.*\])?", sc.master):
+        folder = tempfile.mkdtemp(prefix="sessionscope-")
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

@@ -37,7 +37,7 @@ def blocking_edges(requests: DataFrame) -> DataFrame:
     )
 
 
-def blocking_chains(requests: DataFrame, max_rounds: int = 64) -> DataFrame:
+def blocking_chains(requests: DataFrame) -> DataFrame:
     """Head blocker and chain depth of every blocked session that has a head.
 
     Columns: ``K, session_id, direct_blocker, head_session_id, depth``; depth
@@ -64,7 +64,7 @@ def blocking_chains(requests: DataFrame, max_rounds: int = 64) -> DataFrame:
     start = start.join(blocked, K + ["cur"], "left").withColumn("_done", F.col("_blocked").isNull()).drop("_blocked")
     state = start.checkpoint(eager=True)
     columns = [*K, "session_id", "direct_blocker", "cur", "depth", "_limit", "_done"]
-    for _ in range(max_rounds):
+    while True:  # path lengths double each round and end at the number of blocked sessions
         pending = state.where(~F.col("_done") & (F.col("depth") <= F.col("_limit")))
         if pending.isEmpty():
             break

@@ -458,24 +458,29 @@ def sleeping_session_age_buckets(t: Telemetry) -> DataFrame:
 
 
 def tempdb_usage_by_login(t: Telemetry) -> DataFrame:
-    """Net temp space per folded login and day, to find who fills temp storage.
+    """Net temp space that each folded login holds on one server, per day.
 
-    Sums and peaks the per-session net user-object and internal-object MB of
-    user sessions; sessions without a figure are skipped.  Temp space is
-    computed per session first, so the join to sessions is one-to-one.
+    A snapshot shows what is in use at that moment, so figures are summed over
+    the login's sessions of a snapshot first; a day then has their peak and
+    average, however often snapshots are taken.  Sessions without a figure are
+    skipped.
     """
     mb = session_temp_space_mb(t.distinct("session_space"), t.distinct("task_space")).where(
         F.col("user_obj_in_tempdb_MB").isNotNull()
     )
     sessions = user_sessions(_listed(t, "sessions")).select(*KS, "login_name")
-    df = mb.join(sessions, KS, "inner")
-    return df.groupBy(fold("login_name").alias("_login"), snapshot_date().alias("snapshot_date")).agg(
+    held = mb.join(sessions, KS, "inner").groupBy(fold("login_name").alias("_login"), *K).agg(
         F.min("login_name").alias("login_name"),
-        F.count(F.lit(1)).alias("sessions"),
         F.sum("user_obj_in_tempdb_MB").alias("user_mb"),
         F.sum("internal_obj_in_tempdb_MB").alias("internal_mb"),
-        F.max("user_obj_in_tempdb_MB").alias("peak_user_mb"),
-    ).select("login_name", "snapshot_date", "sessions", "user_mb", "internal_mb", "peak_user_mb")
+    )
+    return held.groupBy("_login", "instance_id", snapshot_date().alias("snapshot_date")).agg(
+        F.min("login_name").alias("login_name"),
+        F.count(F.lit(1)).alias("snapshots"),
+        F.max("user_mb").alias("peak_user_mb"),
+        F.avg("user_mb").alias("average_user_mb"),
+        F.max("internal_mb").alias("peak_internal_mb"),
+    ).drop("_login")
 
 
 def grant_waits_by_login(t: Telemetry) -> DataFrame:

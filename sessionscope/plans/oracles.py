@@ -8,6 +8,7 @@ joins), so agreement between the two is real evidence.
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
@@ -17,5 +18,9 @@ def oracle_queries() -> dict[str, str]:
     out: dict[str, str] = {}
     for item in sorted(folder.iterdir(), key=lambda p: p.name):
         if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8")
+            out[item.name[: -len(".sql")]] = item.read_text(encoding="utf-8").rstrip() + "\n"
+    # A statement builds on another one by its name in braces.
+    named = re.compile("{(\\w+)}")
+    while any(map(named.search, out.values())):
+        out = {name: named.sub(lambda m: out[m[1]], text) for name, text in out.items()}
     return out

@@ -56,16 +56,7 @@ report AS (
     (SELECT st.sql_text FROM stmts st WHERE st.instance_id = r.instance_id AND st.sql_handle = r.sql_handle
        AND st.so = r.statement_start_offset AND st.eo = r.statement_end_offset) AS sql_text,
     r.sql_handle, r.requested_memory_kb, r.granted_memory_kb, r.ideal_memory_kb, r.query_cost,
-    ((ss.user_objects_alloc_page_count
-        + (SELECT SUM(x.user_objects_alloc_page_count) FROM task_space x WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))
-      - (ss.user_objects_dealloc_page_count
-        + (SELECT SUM(x.user_objects_dealloc_page_count) FROM task_space x WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))) * 8 // 1024
-      AS user_obj_in_tempdb_MB,
-    ((ss.internal_objects_alloc_page_count
-        + (SELECT SUM(x.internal_objects_alloc_page_count) FROM task_space x WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))
-      - (ss.internal_objects_dealloc_page_count
-        + (SELECT SUM(x.internal_objects_dealloc_page_count) FROM task_space x WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))) * 8 // 1024
-      AS internal_obj_in_tempdb_MB,
+    ss.user_obj_in_tempdb_MB, ss.internal_obj_in_tempdb_MB,
     r.start_time, r.percent_complete,
     CAST((r.estimated_completion_time // 1000) // 3600 AS VARCHAR) || ' hour(s), '
       || CAST(((r.estimated_completion_time // 1000) % 3600) // 60 AS VARCHAR) || 'min, '
@@ -76,7 +67,7 @@ report AS (
   JOIN ses s ON s.instance_id = r.instance_id AND s.snapshot_ts = r.snapshot_ts AND s.session_id = r.session_id
   JOIN snapshots m ON m.instance_id = r.instance_id AND m.snapshot_ts = r.snapshot_ts
   LEFT JOIN texts t ON t.instance_id = r.instance_id AND t.sql_handle = r.sql_handle
-  LEFT JOIN (SELECT DISTINCT * FROM session_space) ss
+  LEFT JOIN ({session_temp_space_mb}) ss
     ON ss.instance_id = r.instance_id AND ss.snapshot_ts = r.snapshot_ts AND ss.session_id = r.session_id
   WHERE lower(rtrim(s.login_name)) = lower(rtrim('SVC_ORDERS ')))
 SELECT * FROM report

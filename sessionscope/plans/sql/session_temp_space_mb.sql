@@ -1,13 +1,17 @@
--- Net temp space in whole MB per session_space row; NULL when the session has no task rows.
-SELECT ss.instance_id, ss.snapshot_ts, ss.session_id,
-  CAST(((ss.user_objects_alloc_page_count + (SELECT SUM(x.user_objects_alloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))
-      - (ss.user_objects_dealloc_page_count + (SELECT SUM(x.user_objects_dealloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))) * 8 // 1024 AS BIGINT)
-    AS user_obj_in_tempdb_MB,
-  CAST(((ss.internal_objects_alloc_page_count + (SELECT SUM(x.internal_objects_alloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))
-      - (ss.internal_objects_dealloc_page_count + (SELECT SUM(x.internal_objects_dealloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))) * 8 // 1024 AS BIGINT)
-    AS internal_obj_in_tempdb_MB
-FROM (SELECT DISTINCT * FROM session_space) ss
+-- Net temp space of each session in whole MB: pages of the session and of its tasks, less those freed.
+-- NULL when the session has no task rows.
+WITH per_task AS (
+  SELECT instance_id, snapshot_ts, session_id,
+         SUM(user_objects_alloc_page_count - user_objects_dealloc_page_count) AS user_pages,
+         SUM(internal_objects_alloc_page_count - internal_objects_dealloc_page_count) AS internal_pages
+  FROM task_space
+  GROUP BY instance_id, snapshot_ts, session_id),
+net AS (
+  SELECT own.instance_id, own.snapshot_ts, own.session_id,
+         own.user_objects_alloc_page_count - own.user_objects_dealloc_page_count + per_task.user_pages AS user_pages,
+         own.internal_objects_alloc_page_count - own.internal_objects_dealloc_page_count + per_task.internal_pages AS internal_pages
+  FROM session_space AS own LEFT JOIN per_task USING (instance_id, snapshot_ts, session_id))
+SELECT instance_id, snapshot_ts, session_id,
+       CAST(user_pages * 8 // 1024 AS BIGINT) AS user_obj_in_tempdb_MB,
+       CAST(internal_pages * 8 // 1024 AS BIGINT) AS internal_obj_in_tempdb_MB
+FROM net

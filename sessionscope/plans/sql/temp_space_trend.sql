@@ -1,17 +1,6 @@
 -- Net temp space in use per instance and snapshot; sessions without a figure are skipped.
 WITH mb AS (
-SELECT ss.instance_id, ss.snapshot_ts, ss.session_id,
-  CAST(((ss.user_objects_alloc_page_count + (SELECT SUM(x.user_objects_alloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))
-      - (ss.user_objects_dealloc_page_count + (SELECT SUM(x.user_objects_dealloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))) * 8 // 1024 AS BIGINT)
-    AS user_obj_in_tempdb_MB,
-  CAST(((ss.internal_objects_alloc_page_count + (SELECT SUM(x.internal_objects_alloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))
-      - (ss.internal_objects_dealloc_page_count + (SELECT SUM(x.internal_objects_dealloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))) * 8 // 1024 AS BIGINT)
-    AS internal_obj_in_tempdb_MB
-FROM (SELECT DISTINCT * FROM session_space) ss
+{session_temp_space_mb}
 )
 SELECT instance_id, snapshot_ts, CAST(sum(user_obj_in_tempdb_MB) AS BIGINT) AS user_mb,
        CAST(sum(internal_obj_in_tempdb_MB) AS BIGINT) AS internal_mb, count(user_obj_in_tempdb_MB) AS sessions_counted

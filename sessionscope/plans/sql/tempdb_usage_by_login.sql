@@ -1,21 +1,13 @@
--- Net temp space per folded login and day over user sessions with a figure.
-WITH mb AS (
-SELECT ss.instance_id, ss.snapshot_ts, ss.session_id,
-  CAST(((ss.user_objects_alloc_page_count + (SELECT SUM(x.user_objects_alloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))
-      - (ss.user_objects_dealloc_page_count + (SELECT SUM(x.user_objects_dealloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))) * 8 // 1024 AS BIGINT)
-    AS user_obj_in_tempdb_MB,
-  CAST(((ss.internal_objects_alloc_page_count + (SELECT SUM(x.internal_objects_alloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))
-      - (ss.internal_objects_dealloc_page_count + (SELECT SUM(x.internal_objects_dealloc_page_count) FROM task_space x
-          WHERE x.instance_id = ss.instance_id AND x.snapshot_ts = ss.snapshot_ts AND x.session_id = ss.session_id))) * 8 // 1024 AS BIGINT)
-    AS internal_obj_in_tempdb_MB
-FROM (SELECT DISTINCT * FROM session_space) ss
-)
-SELECT min(s.login_name) AS login_name, CAST(s.snapshot_ts AS DATE) AS snapshot_date, count(*) AS sessions,
-       CAST(sum(mb.user_obj_in_tempdb_MB) AS BIGINT) AS user_mb, CAST(sum(mb.internal_obj_in_tempdb_MB) AS BIGINT) AS internal_mb,
-       max(mb.user_obj_in_tempdb_MB) AS peak_user_mb
-FROM mb JOIN (SELECT DISTINCT s.* FROM sessions s JOIN snapshots m ON m.instance_id = s.instance_id AND m.snapshot_ts = s.snapshot_ts) s ON s.instance_id = mb.instance_id AND s.snapshot_ts = mb.snapshot_ts AND s.session_id = mb.session_id
-WHERE s.is_user_process AND mb.user_obj_in_tempdb_MB IS NOT NULL
-GROUP BY lower(rtrim(s.login_name)), CAST(s.snapshot_ts AS DATE)
+-- Net temp space per folded login, server and day: peak and average of what a snapshot shows in use.
+WITH listed AS (
+  SELECT DISTINCT s.* FROM sessions s JOIN snapshots USING (instance_id, snapshot_ts) WHERE s.is_user_process),
+held AS (
+  SELECT lower(rtrim(login_name)) AS login, instance_id, snapshot_ts, min(login_name) AS login_name,
+         sum(user_obj_in_tempdb_MB) AS user_mb, sum(internal_obj_in_tempdb_MB) AS internal_mb
+  FROM ({session_temp_space_mb}) AS space JOIN listed USING (instance_id, snapshot_ts, session_id)
+  WHERE user_obj_in_tempdb_MB IS NOT NULL
+  GROUP BY ALL)
+SELECT instance_id, CAST(snapshot_ts AS DATE) AS snapshot_date, min(login_name) AS login_name, count(*) AS snapshots,
+       CAST(max(user_mb) AS BIGINT) AS peak_user_mb, CAST(avg(user_mb) AS DOUBLE) AS average_user_mb,
+       CAST(max(internal_mb) AS BIGINT) AS peak_internal_mb
+FROM held GROUP BY login, instance_id, CAST(snapshot_ts AS DATE)

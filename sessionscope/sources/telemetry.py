@@ -23,7 +23,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .schemas import FACT_TABLES, K, REDELIVERED, SCHEMAS
+from .schemas import FACT_TABLES, K, REDELIVERED, ROW_KEYS, SCHEMAS
 
 DEFAULT_LAYOUT = "{root}/{name}.parquet"
 
@@ -97,14 +97,19 @@ class Telemetry:
     def distinct(self, name: str) -> DataFrame:
         """The table with exact re-deliveries dropped, whatever its snapshot.
 
-        Only tables that can hold re-deliveries pay for a de-duplication,
-        and it groups on all columns with no aggregate function, which Spark
-        runs as a hash aggregate combined on each executor before the
-        shuffle (``dropDuplicates`` on a key would need a sort-based
-        aggregate to carry the string columns).
+        Only tables that can hold re-deliveries pay for a de-duplication.
+        Rows with equal keys are copies, so one row per key is kept; columns
+        that the caller doesn't use drop out of the aggregate, the shuffle
+        and the file scan.
         """
         df = self.raw(name)
-        return df.distinct() if name in REDELIVERED else df
+        if name not in REDELIVERED:
+            return df
+        if name not in ROW_KEYS:
+            return df.distinct()
+        keys = ROW_KEYS[name]
+        others = [F.first(c).alias(c) for c in df.columns if c not in keys]
+        return df.groupBy(*keys).agg(*others).select(*df.columns)
 
     def table(self, name: str) -> DataFrame:
         """Distinct rows of a fact table whose snapshot is in the manifest."""

@@ -63,7 +63,7 @@ def test_stream_equals_batch_across_restart_and_late_snapshot(spark, scratch):
 def test_merge_history_is_idempotent(spark, scratch):
     root = write_tables(spark, scratch, _telemetry_rows())
     t = Telemetry(spark, root)
-    hist = maintenance.merge_session_history(t, f"{scratch}/history", f"{scratch}/staging")
+    hist = maintenance.merge_session_history(t, f"{scratch}/history", f"{scratch}/staging", replay_last=True)
     first = normalised_rows(hist.collect())
     # Deliver the middle snapshot again, on its own.
     again = t.snapshots().where(F.col("snapshot_ts") == F.expr("TIMESTAMP_NTZ'2024-01-01 11:00:00'"))

@@ -3,8 +3,9 @@
 These are the entry points a scheduler calls.  Each builds a
 :class:`~sessionscope.sources.Telemetry` bundle over ``root`` and returns the
 result DataFrame; jobs that store data (ingestion, archives, history, streams)
-write under a fresh folder in the session's shared work folder
-(``spark.checkpoint.dir``) and return what they stored.
+take the folder to keep it in as ``out_dir``, where a later run updates what an
+earlier one stored, and return what they stored.  Without one they write to a
+fresh folder in the session's shared work folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -339,40 +340,41 @@ def unknown_databases(spark: SparkSession, root: str) -> DataFrame:
 # Stored outputs ------------------------------------------------------------------
 
 
-def ingest_telemetry(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.ingest_telemetry(_t(spark, root), new_run_dir(spark, "ingest"))
+def ingest_telemetry(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return maintenance.ingest_telemetry(_t(spark, root), out_dir or new_run_dir(spark, "ingest"))
 
 
-def archive_reports(spark: SparkSession, root: str) -> DataFrame:
-    return maintenance.archive_reports(_t(spark, root), new_run_dir(spark, "archive"))
+def archive_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return maintenance.archive_reports(_t(spark, root), out_dir or new_run_dir(spark, "archive"))
 
 
-def merge_session_history(spark: SparkSession, root: str) -> DataFrame:
-    run = new_run_dir(spark, "history")
-    return maintenance.merge_session_history(_t(spark, root), f"{run}/sessions", f"{run}/staging")
+def merge_session_history(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return maintenance.merge_session_history(_t(spark, root), out_dir or new_run_dir(spark, "history"))
 
 
 # Streams -------------------------------------------------------------------------
 
 
-def _streamed(spark: SparkSession, root: str, build, purpose: str) -> DataFrame:
-    run = new_run_dir(spark, purpose)
+def _streamed(spark: SparkSession, root: str, build, purpose: str, out_dir: str | None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, purpose)
     out = f"{run}/out"
     stream_report(spark, root, build, out, f"{run}/checkpoint")
     try:
         return read_stream_output(spark, out)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         # No snapshot has landed yet: an empty report with the right columns.
         t = Telemetry(spark, root)
         return build(t.with_manifest(t.snapshots().limit(0)))
 
 
-def stream_active_requests(spark: SparkSession, root: str) -> DataFrame:
-    return _streamed(spark, root, reports.active_requests, "stream-active")
+def stream_active_requests(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _streamed(spark, root, reports.active_requests, "stream-active", out_dir)
 
 
-def stream_connection_counts(spark: SparkSession, root: str) -> DataFrame:
-    return _streamed(spark, root, reports.connection_counts, "stream-count")
+def stream_connection_counts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _streamed(spark, root, reports.connection_counts, "stream-count", out_dir)
 
 
 def _idle_stream_view(t: Telemetry) -> DataFrame:
@@ -388,12 +390,12 @@ def _idle_stream_view(t: Telemetry) -> DataFrame:
     )
 
 
-def stream_idle_transactions(spark: SparkSession, root: str) -> DataFrame:
-    return _streamed(spark, root, _idle_stream_view, "stream-idle")
+def stream_idle_transactions(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _streamed(spark, root, _idle_stream_view, "stream-idle", out_dir)
 
 
-def stream_blocking_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return _streamed(spark, root, history.blocking_alerts, "stream-blocking")
+def stream_blocking_alerts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    return _streamed(spark, root, history.blocking_alerts, "stream-blocking", out_dir)
 
 
 

@@ -1,5 +1,6 @@
 """Streams equal batch reports across restarts and late snapshots; storage jobs rerun cleanly."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from compare import normalised_rows
 from sessionscope import Telemetry, connection_counts
 from sessionscope.plans import maintenance
 from sessionscope.sources import SCHEMAS
+from sessionscope.sources.writers import read_by_date
 from sessionscope.streaming.snapshot_stream import read_stream_output, stream_report
 from tables import session, ts, write_tables
 
@@ -63,12 +65,12 @@ def test_stream_equals_batch_across_restart_and_late_snapshot(spark, scratch):
 def test_merge_history_is_idempotent(spark, scratch):
     root = write_tables(spark, scratch, _telemetry_rows())
     t = Telemetry(spark, root)
-    hist = maintenance.merge_session_history(t, f"{scratch}/history", f"{scratch}/staging", replay_last=True)
+    hist = maintenance.merge_session_history(t, f"{scratch}/history")
     first = normalised_rows(hist.collect())
     # Deliver the middle snapshot again, on its own.
     again = t.snapshots().where(F.col("snapshot_ts") == F.expr("TIMESTAMP_NTZ'2024-01-01 11:00:00'"))
-    maintenance.merge_sessions(t, again, f"{scratch}/history", f"{scratch}/staging2")
-    second = normalised_rows(spark.read.parquet(f"{scratch}/history").select(*hist.columns).collect())
+    maintenance.merge_sessions(t, again, f"{scratch}/history")
+    second = normalised_rows(maintenance.read_session_history(t, f"{scratch}/history").select(*hist.columns).collect())
     assert first == second
     assert sum(first.values()) == 15  # 5 distinct sessions in each of 3 snapshots
 
@@ -84,8 +86,47 @@ def test_archive_and_ingest_rerun_replace_not_append(spark, scratch):
     first = normalised_rows(maintenance.ingest_telemetry(t, f"{scratch}/ingest").collect())
     second = normalised_rows(maintenance.ingest_telemetry(t, f"{scratch}/ingest").collect())
     assert first == second
-    clean = spark.read.parquet(f"{scratch}/ingest/clean/sessions")
-    assert clean.count() == 15 and os.path.isdir(f"{scratch}/ingest/quarantine/sessions")
+    assert read_by_date(spark, f"{scratch}/ingest/clean/sessions", SCHEMAS["sessions"]).count() == 15
+    assert read_by_date(spark, f"{scratch}/ingest/quarantine/sessions", SCHEMAS["sessions"]).count() == 0
+
+
+def _two_days(spark, folder, days, empty=()):
+    """One snapshot a day with one sleeping session; days in ``empty`` have a snapshot without sessions."""
+    snaps = [ts(f"2024-01-0{day} 10:00:00") for day in days]
+    rows = {
+        "snapshots": [dict(instance_id=A, snapshot_ts=s, collector_session_id=1, major_version=15, landed_at=s) for s in snaps],
+        "sessions": [session(A, s, 60, "alice", status="sleeping", login_time=s) for s in snaps if s.day not in empty],
+        "connections": [dict(instance_id=A, snapshot_ts=s, connection_id=s.day, session_id=60, connect_time=s)
+                        for s in snaps if s.day not in empty],
+    }
+    return Telemetry(spark, write_tables(spark, folder, rows))
+
+
+DAY_1, DAY_2 = dt.date(2024, 1, 1), dt.date(2024, 1, 2)
+
+
+def test_rewrite_empties_dates_that_lost_their_rows(spark, scratch):
+    full = _two_days(spark, f"{scratch}/full", [1, 2])
+    corrected = _two_days(spark, f"{scratch}/corrected", [1, 2], empty=[2])
+
+    def stored(t):
+        return {(r.report, r.snapshot_date) for r in maintenance.archive_reports(t, f"{scratch}/archive").collect()}
+
+    assert stored(full) == {(report, day) for report in ("count", "sleeping") for day in (DAY_1, DAY_2)}
+    assert stored(corrected) == {("count", DAY_1), ("sleeping", DAY_1)}
+
+    assert maintenance.merge_session_history(full, f"{scratch}/history").count() == 2
+    again = corrected.snapshots().where(F.dayofmonth("snapshot_ts") == 2)
+    maintenance.merge_sessions(corrected, again, f"{scratch}/history")
+    kept = maintenance.read_session_history(corrected, f"{scratch}/history").collect()
+    assert [r.snapshot_date for r in kept] == [DAY_1]
+
+
+def test_ingesting_a_second_day_keeps_the_first(spark, scratch):
+    for day in (1, 2):
+        maintenance.ingest_telemetry(_two_days(spark, f"{scratch}/raw-{day}", [day]), f"{scratch}/tables")
+    clean = read_by_date(spark, f"{scratch}/tables/clean/sessions", SCHEMAS["sessions"]).collect()
+    assert sorted(r.snapshot_date for r in clean) == [DAY_1, DAY_2]
 
 
 def test_archive_writes_one_file_per_date_at_small_size(spark, data_root, scratch):
@@ -94,7 +135,8 @@ def test_archive_writes_one_file_per_date_at_small_size(spark, data_root, scratc
     written = maintenance.archive_reports(t, out).collect()
     assert written
     for report in maintenance.REPORT_NAMES:
-        folder = os.path.join(out, report)
+        (run,) = [d for d in os.listdir(os.path.join(out, report, "rows")) if d.startswith("run=")]
+        folder = os.path.join(out, report, "rows", run)
         for date_dir in os.listdir(folder):
             if date_dir.startswith("snapshot_date="):
                 files = [f for f in os.listdir(os.path.join(folder, date_dir)) if f.endswith(".parquet")]

@@ -209,11 +209,11 @@ def head_blocker_report(t: Telemetry) -> DataFrame:
 
 
 def blocking_duration_by_head(t: Telemetry) -> DataFrame:
-    """How long each head blocker kept others waiting, per snapshot.
+    """How long the requests blocked by each head blocker have been running, per snapshot.
 
-    The waits are the blocked requests of every session whose chain ends at
-    the head (the requests that name a blocker), measured by their running
-    seconds at the snapshot; a start after the snapshot (clock skew) counts
+    Counted are the requests that name a blocker, of every session whose chain
+    ends at the head.  Their running time is an upper bound of their wait: the
+    tables don't say when a request became blocked.  A start after the snapshot (clock skew) counts
     as zero.  ``head_login_name`` is the smallest login of the head's session
     row, NULL when the head has no session row in the snapshot.
     """
@@ -221,15 +221,15 @@ def blocking_duration_by_head(t: Telemetry) -> DataFrame:
     chains = blocking_chains(requests).select(*KS, "head_session_id")
     b = F.col("blocking_session_id")
     waiting = requests.where(b.isNotNull() & (b != 0) & (b != F.col("session_id"))).select(
-        *KS, F.greatest(elapsed_seconds("start_time"), F.lit(0)).alias("_wait")
+        *KS, F.greatest(elapsed_seconds("start_time"), F.lit(0)).alias("_running")
     )
     # Aggregated per (snapshot, head) first: a head holding up a huge share
     # of requests collapses map-side, and only the small result meets sessions.
     per_head = waiting.join(chains, KS).groupBy(*K, "head_session_id").agg(
         F.countDistinct("session_id").alias("blocked_sessions"),
         F.count(F.lit(1)).alias("blocked_requests"),
-        F.sum("_wait").alias("total_wait_seconds"),
-        F.max("_wait").alias("max_wait_seconds"),
+        F.sum("_running").alias("total_running_seconds"),
+        F.max("_running").alias("max_running_seconds"),
     )
     logins = t.raw("sessions").select(*K, F.col("session_id").alias("head_session_id"), "login_name")
     named = per_head.join(logins, [*K, "head_session_id"], "left")
@@ -239,8 +239,8 @@ def blocking_duration_by_head(t: Telemetry) -> DataFrame:
         "head_login_name",
         "blocked_sessions",
         "blocked_requests",
-        "total_wait_seconds",
-        "max_wait_seconds",
+        "total_running_seconds",
+        "max_running_seconds",
     )
 
 

@@ -97,10 +97,10 @@ def test_wait_time_per_head_matches_brute_force(t):
     assert set(got) == set(expected) == {62, 81, 91, 92}
     for head, e in expected.items():
         r = got[head]
-        assert (r.blocked_sessions, r.blocked_requests, r.total_wait_seconds, r.max_wait_seconds) == (
+        assert (r.blocked_sessions, r.blocked_requests, r.total_running_seconds, r.max_running_seconds) == (
             len(e["sessions"]), e["requests"], e["total"], e["max"])
     # Session 66 follows its smaller blocker, 62, and both its waits count there.
-    assert got[62].blocked_sessions == 4 and got[62].total_wait_seconds == 520
+    assert got[62].blocked_sessions == 4 and got[62].total_running_seconds == 520
     assert got[62].head_login_name == "Boss " and got[81].head_login_name is None
 
 

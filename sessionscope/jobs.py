@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from .plans import columns, fleet, history, maintenance, quality, reports
+from .plans import columns, fleet, history, load, maintenance, quality, reports
 from .session import new_run_dir
 from .sources import Telemetry, latest_snapshots
 from .streaming.snapshot_stream import read_stream_output, stream_report
@@ -21,6 +21,7 @@ from .streaming.snapshot_stream import read_stream_output, stream_report
 # The login used by the single-login examples of the reports.
 EXAMPLE_LOGIN = "SVC_ORDERS "
 EXAMPLE_COUNT_LOGIN = "svc_orders"
+EXAMPLE_SLEEPING_LOGIN = "Svc_Orders "
 EXAMPLE_FILTERS = ["53", "Svc_Orders"]
 
 
@@ -35,6 +36,22 @@ def _current(t: Telemetry) -> Telemetry:
 # Reports -------------------------------------------------------------------
 
 
+def activity(
+    spark: SparkSession,
+    root: str,
+    filter: str | None = None,
+    info: str | None = None,
+    order_by: str | None = None,
+) -> DataFrame:
+    """Any of the four reports, with the caller's own filter and order (see :func:`reports.activity`)."""
+    return reports.activity(_t(spark, root), filter, info, order_by)
+
+
+def sleeping_sessions_of_login(spark: SparkSession, root: str, login: str = EXAMPLE_SLEEPING_LOGIN) -> DataFrame:
+    """Sleeping sessions of one login, longest connected first."""
+    return activity(spark, root, filter=login, info="Sleeping", order_by="duration")
+
+
 def active_requests(spark: SparkSession, root: str) -> DataFrame:
     return reports.active_requests(_t(spark, root))
 
@@ -412,3 +429,26 @@ def grant_waits_by_login(spark: SparkSession, root: str) -> DataFrame:
 
 def idle_transaction_age_buckets(spark: SparkSession, root: str) -> DataFrame:
     return fleet.idle_transaction_age_buckets(_t(spark, root))
+
+
+# Where load comes from -------------------------------------------------------
+
+
+def request_cpu_deltas(spark: SparkSession, root: str) -> DataFrame:
+    return load.request_cpu_deltas(_t(spark, root))
+
+
+def statement_cpu_regressions(spark: SparkSession, root: str) -> DataFrame:
+    return load.statement_cpu_regressions(_t(spark, root))
+
+
+def blocking_between_logins(spark: SparkSession, root: str) -> DataFrame:
+    return load.blocking_between_logins(_t(spark, root))
+
+
+def fleet_load_overview(spark: SparkSession, root: str) -> DataFrame:
+    return load.fleet_load_overview(_t(spark, root))
+
+
+def plan_operator_load(spark: SparkSession, root: str) -> DataFrame:
+    return load.plan_operator_load(_t(spark, root))

@@ -158,6 +158,12 @@ def _request_core(t: Telemetry) -> DataFrame:
     return with_snapshot_context(core, t.snapshots())
 
 
+def requests_in_flight(t: Telemetry, filter: str | None = None) -> DataFrame:
+    """The requests that the active-request report shows, before names and texts are looked up."""
+    df = _select_sessions(_request_core(t), filter)
+    return df.withColumn("running_seconds", elapsed_seconds("start_time", "snapshot_ts"))
+
+
 def active_requests(
     t: Telemetry,
     filter: str | None = None,
@@ -173,8 +179,7 @@ def active_requests(
     text when ``compat`` is set).  Ranks restart in every snapshot and break
     ties by session and request id.
     """
-    df = _select_sessions(_request_core(t), filter)
-    df = df.withColumn("running_seconds", elapsed_seconds("start_time", "snapshot_ts"))
+    df = requests_in_flight(t, filter)
     df = df.withColumn("running_time", duration_text("running_seconds"))
     # Rank before the lookups: they are left joins on one row per key, so
     # they keep every row, and the ranking's passes then carry no texts or

@@ -84,6 +84,16 @@ SCHEMAS: dict[str, StructType] = {
         ("ideal_memory_kb", LongType()),
         ("query_cost", DoubleType()),
     ),
+    "request_samples": _struct(
+        ("instance_id", StringType()),
+        ("sample_ts", TimestampNTZType()),
+        ("session_key", LongType()),
+        ("request_id", LongType()),
+        ("start_time", TimestampNTZType()),
+        ("login_name", StringType()),
+        ("command", StringType()),
+        ("cpu_time", LongType()),
+    ),
     "connections": _struct(
         *_KEY,
         ("connection_id", LongType()),

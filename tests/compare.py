@@ -12,6 +12,7 @@ TABLES = [
     "snapshots",
     "sessions",
     "requests",
+    "request_samples",
     "connections",
     "session_space",
     "task_space",

@@ -22,10 +22,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from .schemas import FACT_TABLES, K, REDELIVERED, ROW_KEYS, SCHEMAS
 
 DEFAULT_LAYOUT = "{root}/{name}.parquet"
+SELF_DESCRIBING = {"parquet", "orc"}  # formats that store their column names
 
 
 class Telemetry:
@@ -51,6 +53,7 @@ class Telemetry:
         self.fmt = fmt
         self._manifest = manifest
         self._time_range = time_range
+        self._checked: set[str] = set()
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
@@ -59,17 +62,40 @@ class Telemetry:
         """The table as delivered, read with its declared schema.
 
         Within a time range (see :meth:`within`), tables keyed by snapshot
-        keep only rows whose ``snapshot_ts`` lies inside it.
+        keep only rows whose ``snapshot_ts`` lies inside it.  A declared
+        column that the files lack raises ``ValueError``; Spark alone would
+        read it as NULL.
         """
+        self._check_columns(name)
         df = self.spark.read.schema(SCHEMAS[name]).format(self.fmt).load(self.path(name))
         if self._time_range is not None and "snapshot_ts" in SCHEMAS[name].fieldNames():
             lo, hi = (F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz") for v in self._time_range)
             df = df.where(F.col("snapshot_ts").between(lo, hi))
         return df
 
+    def _check_columns(self, name: str) -> None:
+        """Compare the stored column names with the declared ones, once per table (reads one file's footer)."""
+        if name in self._checked or self.fmt not in SELF_DESCRIBING:
+            return
+        try:
+            stored = self.spark.read.format(self.fmt).load(self.path(name)).columns
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
+            return  # a folder without files yet
+        missing = {c.lower() for c in SCHEMAS[name].fieldNames()} - {c.lower() for c in stored}
+        if missing:
+            raise ValueError(f"table {name} at {self.path(name)} lacks the columns {sorted(missing)}")
+        self._checked.add(name)
+
+    def _seen_through(self, manifest: DataFrame | None, time_range: tuple[datetime, datetime] | None) -> "Telemetry":
+        seen = Telemetry(self.spark, self.root, self.layout, self.fmt, manifest, time_range)
+        seen._checked = self._checked
+        return seen
+
     def with_manifest(self, manifest: DataFrame) -> "Telemetry":
         """The same tables seen through another manifest (a subset of snapshots)."""
-        return Telemetry(self.spark, self.root, self.layout, self.fmt, manifest, self._time_range)
+        return self._seen_through(manifest, self._time_range)
 
     def within(self, first: datetime, last: datetime) -> "Telemetry":
         """The same tables, reading only snapshots taken from ``first`` to ``last``.
@@ -81,7 +107,7 @@ class Telemetry:
         the newest snapshots) so a report does not read the whole history to
         find a few snapshots.
         """
-        return Telemetry(self.spark, self.root, self.layout, self.fmt, self._manifest, (first, last))
+        return self._seen_through(self._manifest, (first, last))
 
     def within_manifest(self) -> "Telemetry":
         """The tables bounded to the time range the manifest spans (one small aggregate)."""

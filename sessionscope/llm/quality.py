@@ -2,8 +2,8 @@
 
 Seven simple labellers vote on every text: fit, unfit or no opinion.  They
 overlap and err, so expectation-maximisation estimates how often each votes
-what for fit and unfit texts, from the counts of all vote patterns in the
-corpus.  That gives each pattern a probability of being unfit.  These
+what for fit and unfit texts, from the counts of all vote patterns among the
+distinct texts of the corpus.  That gives each pattern a probability of being unfit.  These
 probabilities train a linear scorer on hashed features of the words, their
 shapes and their repetition, which also judges texts on which no labeller has
 an opinion.  No hand-made labels are used.
@@ -132,24 +132,26 @@ def fit_linear(features: np.ndarray, chances: np.ndarray, rounds: int = 300, rat
 
 
 def fit_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 10_000) -> np.ndarray:
-    """Train the scorer: vote patterns over all texts, the linear part on at most about ``sample_rows`` of them."""
-    text = docs.select(F.col(text_col).cast("string").alias("text"))
+    """Train the scorer: vote patterns over all distinct texts, the linear part on about ``sample_rows`` of them.
+
+    Copies count once.  Texts without words, null ones among them, don't count.
+    """
+    text = docs.select(F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(r"\S"))
+    text = text.select(F.xxhash64("text").alias("key"), "text")
 
     def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts = np.zeros(PATTERNS, np.int64)
-            for _, part in slices(batch[0]):
+            for start, part in slices(batch["text"]):
                 measures, n, _ = measures_and_features(part)
-                counts += np.bincount(votes(measures, n), minlength=PATTERNS)
-            found = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["pattern", "n"])
+                yield pa.RecordBatch.from_arrays([batch["key"].slice(start, len(part)), pa.array(votes(measures, n))], ["key", "pattern"])
 
     counts = np.zeros(PATTERNS)
-    for pattern, n in text.mapInArrow(patterns, "pattern bigint, n bigint").groupBy("pattern").agg(F.sum("n")).collect():  # at most 3^7 rows
+    found = text.mapInArrow(patterns, "key bigint, pattern bigint").distinct()
+    for pattern, n in found.groupBy("pattern").agg(F.count("*")).collect():  # at most 3^7 rows
         counts[pattern] = n
     chances = unfit_chances(counts)
     share = min(1.0, sample_rows / max(counts.sum(), 1))
-    sample = text.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20)).limit(2 * sample_rows)
+    sample = text.where(F.pmod("key", F.lit(1 << 40)) < share * (1 << 40)).dropDuplicates(["key"]).select("text")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -56,6 +56,21 @@ def test_quality_is_learned_without_labels(docs):
     assert quality_scores(docs([])).count() == 0
 
 
+def plain_and_junk(n):
+    """Made-up texts of 40 words; every fourth is corrupted with marks on purpose."""
+    words = "river stone quiet lantern of market seven in gentle harbour windows to morning the travel copper".split()
+    for i in range(n):
+        row = [words[(i * 7 + j * j + j // 3 * i) % len(words)] for j in range(40)]
+        yield " ".join(w + "&$*"[j % 3] * 3 for j, w in enumerate(row)) if i % 4 == 0 else " ".join(row).capitalize() + f" {i}."
+
+
+def test_empty_texts_and_copies_do_not_crowd_out_the_quality_sample(docs):
+    texts = list(plain_and_junk(400))
+    crowd = [None] * 20_000 + [" "] * 2_000 + [texts[1]] * 10_000
+    rows = quality_scores(docs(enumerate(texts + crowd)), sample_rows=200).where("doc_id < 400").collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(0, 400, 4))
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 32))

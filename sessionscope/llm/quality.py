@@ -6,7 +6,9 @@ what for fit and unfit texts, from the counts of all vote patterns among the
 distinct texts of the corpus.  That gives each pattern a probability of being unfit.  These
 probabilities train a linear scorer on hashed features of the words, their
 shapes and their repetition, which also judges texts on which no labeller has
-an opinion.  No hand-made labels are used.
+an opinion.  It learns from the opening words of each text as well, and so how
+little a short text shows.  Text that isn't made of words, such as encoded data
+or lines of marks, is told by its characters.  No hand-made labels are used.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from .shingles import mix, slices, words_of
 
 N_FEATURES = 1024
 PATTERNS = 3**7
-LEAST_WORDS = 8
+LEAST_WORDS = 25  # shorter texts show too little for the labellers
+OPENING_WORDS = 24
+LONGEST_WORD = 40  # bytes; longer runs of ASCII characters are data
 
 # Votes: (measure, fit up to, unfit from), where unfit is the higher side.
 LABELLERS = (
@@ -52,6 +56,22 @@ def _share(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
     return part / np.maximum(whole, 1)
 
 
+def wordless(texts: pa.Array) -> np.ndarray:
+    """Share of each text's characters, in bytes, that are marks or belong to ASCII runs too long for a word."""
+    words = words_of(texts)
+    raw, after = words.raw, np.append(words.raw[1:], np.uint8(0))
+    mark = _KIND[raw] == 0
+    # Beyond ASCII, marks and symbols are U+0080 to U+00BF, of two bytes, and U+2000 to U+2BFF, of three.
+    two, three = np.flatnonzero(raw == 0xC2), np.flatnonzero((raw == 0xE2) & (after < 0xB0))
+    mark[np.concatenate([two, two + 1, three, three + 1, three + 2])] = True
+    at = np.repeat(np.arange(len(words.lengths)), words.lengths)
+    count = lambda chosen: np.bincount(at[chosen], minlength=len(words.lengths))
+    data = (words.lengths > LONGEST_WORD) & (count(raw >= 128) == 0)
+    owner = np.repeat(np.arange(len(texts)), words.counts)
+    total = lambda row: np.bincount(owner, weights=row, minlength=len(texts))
+    return total(np.where(data, words.lengths, count(mark))) / (total(words.lengths) + 2)  # one mark alone shows little
+
+
 def measures_and_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(labellers' measures per text, words per text, hashed features per text)."""
     words = words_of(texts)
@@ -95,7 +115,7 @@ def measures_and_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.n
     return measures, n, features / np.maximum(np.linalg.norm(features, axis=1, keepdims=True), 1)
 
 
-def votes(measures: np.ndarray, n_words: np.ndarray, least_words: int = 25) -> np.ndarray:
+def votes(measures: np.ndarray, n_words: np.ndarray, least_words: int = LEAST_WORDS) -> np.ndarray:
     """One number per text for what the labellers say: base-3 digits 0 fit, 1 no opinion, 2 unfit.
 
     Short texts show too little for any opinion.
@@ -131,12 +151,19 @@ def fit_linear(features: np.ndarray, chances: np.ndarray, rounds: int = 300, rat
     return weights
 
 
+def opening(text: str) -> str:
+    """The first words of a text, 1 to ``OPENING_WORDS`` of them depending on its length."""
+    n = 1 + len(text) % OPENING_WORDS
+    return " ".join(text.split(None, n)[:n])
+
+
 def fit_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 10_000) -> np.ndarray:
     """Train the scorer: vote patterns over all distinct texts, the linear part on about ``sample_rows`` of them.
 
-    Copies count once.  Texts without words, null ones among them, don't count.
+    Copies count once.  Texts of under ``LEAST_WORDS`` words, null ones among them, don't count.
     """
-    text = docs.select(F.col(text_col).cast("string").alias("text")).where(F.col("text").rlike(r"\S"))
+    enough = F.col("text").rlike(rf"^\s*+(?:\S++\s++){{{LEAST_WORDS - 1}}}\S")
+    text = docs.select(F.col(text_col).cast("string").alias("text")).where(enough)
     text = text.select(F.xxhash64("text").alias("key"), "text")
 
     def patterns(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -157,25 +184,33 @@ def fit_quality(docs: DataFrame, text_col: str = "text", sample_rows: int = 10_0
         for batch in batches:
             for _, part in slices(batch[0]):
                 measures, n, features = measures_and_features(part)
-                rows = [pa.array(votes(measures, n)), pa.array([x.tobytes() for x in features.astype(np.float16)], pa.binary())]
-                yield pa.RecordBatch.from_arrays(rows, ["pattern", "features"])
+                openings = measures_and_features(pa.array(map(opening, part.to_pylist()), pa.string()))[2]
+                for found in (features, openings):
+                    rows = [pa.array(votes(measures, n)), pa.array([x.tobytes() for x in found.astype(np.float16)], pa.binary())]
+                    yield pa.RecordBatch.from_arrays(rows, ["pattern", "features"])
 
     rows = sample.mapInArrow(examples, "pattern bigint, features binary").toArrow()
-    if not rows.num_rows:
-        return fit_linear(np.zeros((0, N_FEATURES), np.float32), np.zeros(0))
     features = np.frombuffer(b"".join(rows["features"].to_pylist()), np.float16).reshape(-1, N_FEATURES)
-    return fit_linear(features.astype(np.float32), chances[rows["pattern"].to_numpy()])
+    # Examples without any feature are fit, so that a text has to show something to be rejected.
+    blank = np.zeros(1 + len(features) // 20)
+    features = np.concatenate([features.astype(np.float32), np.zeros((len(blank), N_FEATURES), np.float32)])
+    return fit_linear(features, np.concatenate([chances[rows["pattern"].to_numpy()], blank]))
 
 
 def unfit_score(text: Column, weights: np.ndarray) -> Column:
-    """Probability that a text is unfit for training; 0 below ``LEAST_WORDS`` words, which show too little."""
+    """Probability that a text is unfit for training; 0 for one without words.
+
+    The share that isn't made of words counts by its cube, so that a long key
+    or address in a short text doesn't reject it.
+    """
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         found = [np.zeros(0)]
         for _, part in slices(texts):
             _, n, features = measures_and_features(part)
-            found.append(np.where(n >= LEAST_WORDS, 1 / (1 + np.exp(-(features @ weights[:-1] + weights[-1]).astype(float))), 0.0))
+            learned = 1 / (1 + np.exp(-(features @ weights[:-1] + weights[-1]).astype(float)))
+            found.append(np.where(n > 0, np.maximum(learned, wordless(part) ** 3), 0.0))
         return pa.array(np.concatenate(found))
 
     return score(text.cast("string"))

@@ -71,6 +71,16 @@ def test_empty_texts_and_copies_do_not_crowd_out_the_quality_sample(docs):
     assert {r.doc_id for r in rows if not r.kept} == set(range(0, 400, 4))
 
 
+def test_short_texts_and_texts_without_spaces_are_judged(docs):
+    # Corrupted on purpose, or made-up encoded data.
+    junk = ["river&&& stone$$$ quiet*** lantern&&&", "market*** seven&&& harbour$$$", "QUJDREVGR0hJSktMTU5PUFFSU1RVVldYWVo" * 9, "=" * 70, "\u2550" * 30, "#### ---- ####"]
+    plain = ["River stone quiet lantern.", "Windows to morning.", "Copper", "?", "3.14", "", " ", None, "静かな港の朝に旅人が歩いている。" * 5, "See https://www.example.com/a/b"]
+    rows = quality_scores(docs(enumerate([*junk, *plain, *plain_and_junk(400)]))).where(f"doc_id < {len(junk + plain)}").collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(len(junk)))
+    alone = quality_scores(docs(enumerate([*junk[2:], *plain]))).collect()  # nothing to learn from
+    assert {r.doc_id for r in alone if not r.kept} == set(range(len(junk) - 2))
+
+
 def test_vector_links_match_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.standard_normal((40, 32))

@@ -1,11 +1,12 @@
 """Personal data in texts, with the words that would give it away.
 
-Addresses and numbers are found by pattern.  A word next to them can disclose
-them as well: if a rare word stands near the same address in several places
-and hardly anywhere else, whoever reads the word knows the address.  How much
+Addresses and numbers are found by pattern.  A word can disclose them as well:
+if several documents hold both a rare word and the same address, and hardly
+any others hold the word, whoever reads the word knows the address.  How much
 a word reveals is its pointwise mutual information with the value, as a share
 of the value's own information; both come from counts over the whole corpus.
-Words above the threshold are reported, and removed, with the value.
+Words above the threshold are reported, and removed, wherever they stand, also
+in documents that don't state the value.
 
 All steps are DataFrame functions.  A match is marked in the text by a control
 character, so that splitting gives matches and gaps in turn; running sums of
@@ -21,7 +22,8 @@ from .staging import staged
 
 KINDS = ("email", "ip", "card", "phone", "term")
 MARK, OTHER = "\x01", "\x02"
-CONTEXT = 64  # characters on either side in which words are looked at
+BANDS = 12
+CONTEXT = 64  # characters on either side of a value that tell whether it stands in a copy of the same passage
 
 # A match begins where a run of its characters does, or right after the match before: the same
 # matches as without that condition, but without trying each character of long runs.
@@ -34,6 +36,9 @@ PATTERNS = {
 # Texts without a match of these can't have one of the longer patterns.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 
+# Words that can be terms are the first group; those inside an email address are part of the value.
+WORDS = PATTERNS["email"] + r"|(\p{L}{4,}+)"
+
 
 def _digits(text: Column) -> Column:
     return F.regexp_replace(text, "[^0-9]", "")
@@ -79,26 +84,64 @@ def found_values(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.select("doc_id", "kind", (F.col("end") - F.col("_length")).alias("start"), "end", "value", "before", "after")
 
 
-def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}"), F.lit(0))
+def _words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(doc_id, term): the distinct words of each document."""
+    words = F.array_distinct(F.transform(F.regexp_extract_all(F.col(text_col), F.lit(WORDS), F.lit(1)), F.lower))
+    return docs.select(F.col(id_col).alias("doc_id"), F.explode(words).alias("term")).where("term != ''")
+
 
+def _first_of_copies(holders: DataFrame, docs: DataFrame) -> DataFrame:
+    """Holders (value, doc_id, context) with ``first``: whether no smaller doc_id with the value looks like a near copy.
 
-def disclosing_terms(docs: DataFrame, values: DataFrame, text_col: str = "text", threshold: float = 0.8, least_contexts: int = 3) -> DataFrame:
+    Near copies agree in one of ``BANDS`` groups of four minima over their
+    hashed runs of five words: almost surely if three quarters of these are the
+    same, hardly ever if a fifth is.
+    """
+    words = F.split(F.trim(F.regexp_replace("text", r"\s+", " ")), " ")
+    docs = docs.join(holders.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", words.alias("_w"))
+    runs = F.transform(F.sequence(F.lit(1), F.greatest(F.size("_w") - 4, F.lit(1))), lambda i: F.xxhash64(F.slice("_w", i, F.lit(5))))
+    docs = docs.select("doc_id", runs.alias("_runs"))
+    least = lambda seed: F.array_min(F.transform("_runs", lambda h: F.xxhash64(h, F.lit(seed))))
+    bands = F.array(*(F.xxhash64(F.lit(b), *(least(4 * b + i) for i in range(4))) for b in range(BANDS)))
+    rows = holders.join(docs.select("doc_id", F.explode(bands).alias("_band")), "doc_id")
+    first = rows.groupBy("value", "_band").agg(F.min("doc_id").alias("_first"))
+    rows = rows.join(first, ["value", "_band"]).groupBy("value", "doc_id")
+    return rows.agg(F.first("context").alias("context"), F.first("n_value").alias("n_value"), F.bool_and(F.col("doc_id") == F.col("_first")).alias("first"))
+
+
+def disclosing_terms(
+    docs: DataFrame, values: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, least_contexts: int = 3
+) -> DataFrame:
     """(value, term): words that reveal a value by at least ``threshold`` of its information.
 
-    Only words that stand near the value in ``least_contexts`` different
-    contexts count, so copies of one text reveal nothing.
+    Only words that share documents with the value in ``least_contexts``
+    different contexts count, those of near copies as one, so copies of one
+    text reveal nothing.
     """
-    context = F.xxhash64("before", "after")
-    near = values.select("value", context.alias("context"), F.explode(F.array_distinct(F.concat(_words(F.col("before")), _words(F.col("after"))))).alias("term"))
-    pairs = near.distinct().groupBy("value", "term").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_contexts)
-    occurrences = values.select("value", context.alias("context")).distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    words = docs.select(F.explode(F.array_distinct(_words(F.col(text_col)))).alias("term")).groupBy("term").agg(F.count("*").alias("n_term"))
-    counted = pairs.join(occurrences, "value").join(words, "term")
+    holders = values.groupBy("value", "doc_id").agg(F.min(F.xxhash64("before", "after")).alias("context"))
+    spread = holders.groupBy("value").agg(F.count("*").alias("n_value"), F.count_distinct("context").alias("_contexts"))
+    holders = holders.join(spread.where(F.col("_contexts") >= least_contexts).drop("_contexts"), "value")
+    holders = staged(_first_of_copies(holders, docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))), "personal-holders")
     n_docs = docs.count() + 1
     own = F.log(n_docs / F.least("n_value", F.lit(max(n_docs - 1, 1))))
-    shared = own + F.log(F.least(F.col("n_both") / F.col("n_term"), F.lit(1.0)))
-    return counted.where(shared >= threshold * own).select("value", "term")
+    # A word shares at most all documents of the value; more common ones can't reach the threshold.
+    most = F.log("n_value") + (1 - threshold) * own + 1e-9
+    words = _words(docs, id_col, text_col).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= least_contexts)
+    near = _words(docs.join(holders.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_semi"), id_col, text_col)
+    pairs = near.join(words, "term").join(holders, "doc_id").where(F.log("n_term") <= most)
+    pairs = pairs.groupBy("value", "term", "n_value", "n_term").agg(F.count("*").alias("n_both"), F.count_distinct(F.when(F.col("first"), F.col("context"))).alias("_contexts"))
+    shared = own + F.log(F.col("n_both") / F.col("n_term"))
+    return pairs.where((F.col("_contexts") >= least_contexts) & (shared >= threshold * own)).select("value", "term")
+
+
+def occurrences(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """doc_id, start and end of every place where one of the terms stands."""
+    holders = _words(docs, id_col, text_col).join(terms, "term", "left_semi").select(F.col("doc_id").alias(id_col)).distinct()
+    pieces = F.split(F.regexp_replace(F.translate(F.col(text_col), MARK, OTHER), WORDS, f"{MARK}$0{MARK}"), MARK)
+    rows = docs.join(holders, id_col, "left_semi").select(F.col(id_col).alias("doc_id"), F.posexplode(pieces).alias("_at", "_piece"))
+    end = F.sum(F.length("_piece")).over(Window.partitionBy("doc_id").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    rows = rows.withColumn("end", end).where("_at % 2 = 1").withColumn("term", F.lower("_piece")).join(terms, "term", "left_semi")
+    return rows.select("doc_id", (F.col("end") - F.length("_piece")).alias("start"), "end")
 
 
 def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8, least_contexts: int = 3) -> DataFrame:
@@ -108,17 +151,10 @@ def personal_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     of the kind in ``KINDS``; kind ``term`` marks disclosing words.
     """
     values = staged(found_values(docs, id_col, text_col), "personal-values")
-    terms = disclosing_terms(docs, values, text_col, threshold, least_contexts)
-    sides = values.join(terms, "value").select(
-        "doc_id",
-        "term",
-        F.explode(F.array(F.struct((F.col("start") - F.length("before")).alias("at"), F.col("before").alias("text")), F.struct(F.col("end").alias("at"), F.col("after").alias("text")))).alias("side"),
-    )
-    spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower("side.text"), r"[^\p{L}]", " "), F.lit(" "))
-    sides = sides.withColumn("_spaced", spaced).withColumn("_place", F.expr("locate(concat(' ', term, ' '), _spaced)")).where("_place > 0")
-    start = F.col("side.at") + F.col("_place") - 1
-    found = sides.select("doc_id", F.lit("term").alias("kind"), start.cast("int").alias("start"), (start + F.length("term")).cast("int").alias("end")).distinct()
-    every = values.select("doc_id", "kind", "start", "end").unionByName(found)
+    terms = staged(disclosing_terms(docs, values, id_col, text_col, threshold, least_contexts).select("term").distinct(), "personal-terms")
+    every = values.select("doc_id", "kind", "start", "end")
+    if not terms.isEmpty():
+        every = every.unionByName(occurrences(docs, terms, id_col, text_col).withColumn("kind", F.lit("term")))
     rank = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
     return every.groupBy("doc_id").agg(F.array_sort(F.collect_list(F.struct("start", rank.alias("rank"), "end", "kind"))).alias("spans"))
 

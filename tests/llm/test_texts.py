@@ -3,6 +3,7 @@
 import base64
 import gzip
 import os
+import random
 import re
 import urllib.parse
 
@@ -86,6 +87,19 @@ def test_words_that_give_an_address_away_are_removed(docs):
     assert first == "north visit  at [email] soon north"
 
 
+def test_disclosing_words_go_wherever_they_stand(docs):
+    common = "ordinary words that fill many texts in always another order until nothing else fits between them".split()
+    far = lambda i: " ".join(random.Random(i).sample(common * 2, 30))
+    texts = [f"Zorblax {far(i)} zed@example.com {far(-9 - i)} ZORBLAX, zorblax" for i in range(4)]
+    texts += ["only zorblax here"] + [far(i) for i in range(5, 65)]
+    copied = " ".join(f"{a}{b}word" for a in "klmnop" for b in "aeiouy")  # near copies of one text disclose nothing
+    texts += [f"{copied} number {i} joe@example.com" for i in range(5)]
+    spans = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in personal_spans(docs(enumerate(texts))).collect()}
+    copies = {i: ["joe@example.com"] for i in range(65, 70)}
+    assert spans == {i: ["Zorblax", "zed@example.com", "ZORBLAX", "zorblax"] for i in range(4)} | {4: ["zorblax"]} | copies
+    assert sanitised(docs(enumerate(texts))).where("doc_id = 4").first().text == "only  here"
+
+
 @pytest.mark.parametrize("word, found", [("grumble", 1), ("grumbel", 0), ("grumbles", 0.5), ("grmble", 0.5), ("snark", 1), ("snarkling", 1), ("bat", 1), ("cat", 0), ("", 0)])
 def test_lexicon_allows_few_spelling_errors(word, found):
     assert Lexicon(("grumble", "snark*", "bat")).match(word) == pytest.approx(found)

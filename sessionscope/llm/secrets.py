@@ -1,8 +1,8 @@
 """Secrets in texts, also inside encoded layers.
 
-A worklist starts with the text.  Each layer is scanned for secrets, then its
-tokens that carry URL or Unicode escapes, base64 or compressed data are
-decoded into further layers, until nothing new comes up.  A layer that was
+A worklist starts with the text.  Each layer is scanned for secrets.  Then its
+URL and Unicode escapes are resolved in place, which gives a further layer, and
+so does each token of base64 or compressed data, until nothing new comes up.  A layer that was
 seen before is not decoded again, so encodings that lead back to themselves
 end.  Every character of a layer remembers which span of the text it came
 from, so a secret found four layers down is reported where it stands.
@@ -26,8 +26,9 @@ _NAMES = re.sub("[a-z]", lambda c: f"[{c[0]}{c[0].upper()}]", "password|passwd|s
 _ASSIGN = re.compile(rf"""(?:{_NAMES})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
-_ESCAPED = re.compile(r"%[0-9A-Fa-f]{2}|\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|&#x?[0-9A-Fa-f]{1,6};")
-_TOKEN = re.compile(r"\S+")
+_BYTE = re.compile(r"(?:%|\\x)([0-9A-Fa-f]{2})")
+_ESCAPED = re.compile(r"((?:(?:%|\\x)[0-9A-Fa-f]{2})+)|(?:\\u([0-9A-Fa-f]{4})|&#x([0-9A-Fa-f]{1,6});)|&#([0-9]{1,7});")
+_UNDECODED = re.compile("[\udc80-\udcff]")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 Layer = tuple[str, list[tuple[int, int]] | None]  # text and, below the first layer, each character's span
@@ -43,39 +44,26 @@ def scan(text: str) -> Iterator[tuple[str, int, int]]:
             yield kind, m.start(), m.end()
 
 
-def _unescaped(token: str, spans: list[tuple[int, int]]) -> Layer | None:
-    """The token with its escapes resolved; bytes that form one character share its span."""
-    raw, origin, at = bytearray(), [], 0
-
-    def put(data: bytes, span: tuple[int, int]) -> None:
-        raw.extend(data)
-        origin.extend([span] * len(data))
-
-    for m in _ESCAPED.finditer(token):
-        for i in range(at, m.start()):
-            put(token[i].encode(errors="replace"), spans[i])
-        body, at = m[0], m.end()
-        span = spans[m.start()][0], spans[at - 1][1]
-        if body[0] == "%" or body[1] == "x":
-            put(bytes([int(body[-2:], 16)]), span)
+def _unescaped(layer: str, spans: list[tuple[int, int]]) -> Layer:
+    """The layer with its escapes resolved; bytes that form one character share its span, others become U+FFFD."""
+    parts, places, at = [], [], 0
+    for m in _ESCAPED.finditer(layer):
+        parts.append(layer[at : m.start()])
+        places += spans[at : m.start()]
+        at = m.end()
+        if m[1]:
+            escapes = list(_BYTE.finditer(layer, *m.span()))
+            text, i = bytes(int(e[1], 16) for e in escapes).decode(errors="surrogateescape"), 0
+            for c in text:
+                last = i + len(c.encode(errors="surrogateescape")) - 1
+                places.append((spans[escapes[i].start()][0], spans[escapes[last].end() - 1][1]))
+                i = last + 1
+            parts.append(_UNDECODED.sub("\ufffd", text))
         else:
-            digits = body.strip("\\u&#x;")
-            if body[0] == "&" and body[2] != "x" and not digits.isdecimal():
-                return None
-            code = int(digits or "0", 10 if body[0] == "&" and body[2] != "x" else 16)
-            put((chr(code) if code < 0x110000 else "?").encode(errors="replace"), span)
-    for i in range(at, len(token)):
-        put(token[i].encode(errors="replace"), spans[i])
-    try:
-        text = raw.decode()
-    except UnicodeDecodeError:
-        return None
-    places, at = [], 0
-    for c in text:
-        size = len(c.encode())
-        places.append((origin[at][0], origin[at + size - 1][1]))
-        at += size
-    return text, places
+            code = int(m[4]) if m[4] else int(m[2] or m[3], 16)
+            parts.append(chr(code) if code < 0xD800 or 0xDFFF < code < 0x110000 else "\ufffd")
+            places.append((spans[m.start()][0], spans[at - 1][1]))
+    return "".join([*parts, layer[at:]]), places + spans[at:]
 
 
 def _unpacked(token: str, span: tuple[int, int]) -> Layer | None:
@@ -106,16 +94,13 @@ def hidden(text: str) -> list[tuple[str, int, int]]:
             found.update((kind, *place(a, b)) for kind, a, b in scan(layer))
         inner = []
         if _ESCAPED.search(layer):
-            for m in _TOKEN.finditer(layer):
-                if _ESCAPED.search(m[0]):
-                    own = [place(i, i + 1) for i in range(*m.span())]
-                    inner.append(_unescaped(m[0], own))
+            inner.append(_unescaped(layer, spans or [(i, i + 1) for i in range(len(layer))]))
         inner += [_unpacked(m[0], place(*m.span())) for m in _BASE64.finditer(layer)]
         for next_layer in inner:
             if next_layer and (key := (next_layer[0], next_layer[1][0] if next_layer[1] else None)) not in seen:
                 seen.add(key)
                 work.append(next_layer)
-    return sorted(found)
+    return sorted(found.difference(scan(text))) if found else []
 
 
 def secret_spans(text: Column) -> Column:

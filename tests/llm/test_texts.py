@@ -48,6 +48,19 @@ def test_secrets_are_found_through_layers_at_their_place(docs):
     assert [len(r.s) for r in rows] == [0, len(found), 0]
 
 
+@pytest.mark.parametrize(
+    "text, secret",  # made up
+    [
+        ("see password%3A hunter2hunter2 ok", "password%3A hunter2hunter2"),
+        (r"é {\u0022password\u0022: \u0022hunter2hunter2\u0022}", r"password\u0022: \u0022hunter2hunter2"),
+        ("a %C3%A9 pass%2577ord = hunter2hunter2", "pass%2577ord = hunter2hunter2"),
+    ],
+)
+def test_secrets_with_spaces_are_found_behind_escapes(text, secret):
+    start = text.index(secret)
+    assert hidden(text) == [("assign", start, start + len(secret))]
+
+
 def brute_personal(text):
     digits = lambda s: re.sub("[^0-9]", "", s)
     luhn = lambda s: sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(s))) % 10 == 0

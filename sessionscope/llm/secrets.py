@@ -11,7 +11,6 @@ from, so a secret found four layers down is reported where it stands.
 from __future__ import annotations
 
 import base64
-import binascii
 import re
 import zlib
 from collections import deque
@@ -29,6 +28,7 @@ _HEX = re.compile(r"[0-9a-f]{32,}")
 _BYTE = re.compile(r"(?:%|\\x)([0-9A-Fa-f]{2})")
 _ESCAPED = re.compile(r"((?:(?:%|\\x)[0-9A-Fa-f]{2})+)|(?:\\u([0-9A-Fa-f]{4})|&#x([0-9A-Fa-f]{1,6});)|&#([0-9]{1,7});")
 _UNDECODED = re.compile("[\udc80-\udcff]")
+_READABLE = re.compile(rb"[\x20-\x7e]{14}")  # the shortest secret, "token=" and 8 characters; encoded ones are longer
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 
 Layer = tuple[str, list[tuple[int, int]] | None]  # text and, below the first layer, each character's span
@@ -67,22 +67,29 @@ def _unescaped(layer: str, spans: list[tuple[int, int]]) -> Layer:
 
 
 def _unpacked(token: str, span: tuple[int, int]) -> Layer | None:
-    """The text in a base64 token, decompressed if it is gzip or zlib data."""
+    """The text in a base64 token, decompressed if it is gzip or zlib data; None if no secret fits into it."""
     body = token.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        return None
-    try:
-        data = base64.b64decode(body + "=" * (-len(body) % 4))
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-            data = zlib.decompress(data, 47)
-        text = data.decode()
-    except (binascii.Error, zlib.error, UnicodeDecodeError):
-        return None
-    if not all(c.isprintable() or c.isspace() for c in text):
+    body = body[: len(body) - (len(body) % 4 == 1)]  # a single last character holds no byte
+    data = base64.b64decode(body + "=" * (-len(body) % 4))
+    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
+        data = _inflated(data) + b" " + data  # plain text can begin like compressed data
+    if not _READABLE.search(data):
         return None
+    text = data.decode(errors="replace")
     return text, [span] * len(text)
 
 
+def _inflated(data: bytes) -> bytes:
+    """What can be decompressed before the data ends or breaks off."""
+    stream, found = zlib.decompressobj(47), bytearray()
+    try:
+        for i in range(0, len(data), 64):
+            found += stream.decompress(data[i : i + 64])
+    except zlib.error:
+        pass
+    return bytes(found)
+
+
 def hidden(text: str) -> list[tuple[str, int, int]]:
     """Secrets found only after decoding, at the spans of the text that encode them."""
     found, seen = set(), {(text, None)}

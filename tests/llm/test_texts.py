@@ -61,6 +61,22 @@ def test_secrets_with_spaces_are_found_behind_escapes(text, secret):
     assert hidden(text) == [("assign", start, start + len(secret))]
 
 
+@pytest.mark.parametrize(
+    "data",  # made up, partly corrupted on purpose
+    [
+        b"x_token=abcdefgh1234",
+        b"\x00\x01\xff token=abcdefgh1234 \xfe\x07",
+        gzip.compress(b"token=abcdefgh1234 " + bytes(range(256)) * 4)[:-9],
+        b"caf%E9&token%3Dabcdefgh1234",
+    ],
+)
+def test_secrets_are_found_beside_what_cannot_be_decoded(data):
+    packed = base64.b64encode(data).decode()
+    for text in (f"see {packed} ok", f"see {packed.rstrip('=')} ok"):
+        assert {(kind, text[a:b].rstrip("=")) for kind, a, b in hidden(text)} == {("assign", packed.rstrip("="))}
+    assert hidden("q=caf%E9&password%3Dhunter2hunter2") == [("assign", 9, 34)]
+
+
 def brute_personal(text):
     digits = lambda s: re.sub("[^0-9]", "", s)
     luhn = lambda s: sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(s))) % 10 == 0

@@ -13,6 +13,7 @@ these sums gives the score.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -22,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .near_texts import without_near_copies
 from .quality import fit_linear
 from .staging import staged
 
@@ -128,21 +130,27 @@ def _lexicon(terms: tuple[str, ...]) -> Lexicon:
     return Lexicon(terms)
 
 
-def learn_terms(labelled: DataFrame, least_texts: int = 4, least_share: float = 0.02, most_terms: int = 2000) -> tuple[str, ...]:
-    """Words and beginnings of words that mark toxic texts, from rows (text, toxic).
+def learn_terms(labelled: DataFrame, least_texts: int = 4) -> tuple[str, ...]:
+    """Words and beginnings of words that mark toxic texts, from rows (doc_id, text, toxic).
 
-    A term occurs in ``least_texts`` toxic texts and ``least_share`` of them or
-    more, and in almost no others; words of a single toxic text and its copies
-    thus don't count.  At most ``most_terms`` are taken, the most frequent ones.
+    A term occurs in almost no other texts, and in so many toxic ones that
+    among all terms less than one would do so by chance, ``least_texts`` at
+    least.  That number hardly depends on the table's size, so a language with
+    few of the texts has terms too.  Near copies count as one text.
     """
+    labelled = staged(without_near_copies(labelled), "toxicity-distinct")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))
     begin = lambda size: F.transform(F.filter("words", lambda w: F.length(w) > size), lambda w: F.concat(F.substring(w, 1, size), F.lit(STEM)))
     terms = F.array_distinct(F.concat("words", *map(begin, (4, 5, 6))))
     rows = labelled.select("toxic", words.alias("words")).select("toxic", F.explode(terms).alias("term"))
     counts = rows.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("n"))
-    least = max(least_texts, least_share * labelled.where("toxic = 1").count())
+    counts = staged(counts.where(F.col("n") >= least_texts), "toxicity-terms")
+    share = labelled.agg(F.avg("toxic")).first()[0]
+    if not share or share == 1:
+        return ()
+    least = max(least_texts, math.log(counts.count() + 1) / -math.log(share))
     found = counts.where((F.col("toxic") >= least) & (F.col("toxic") >= 0.9 * F.col("n")))
-    return tuple(r["term"] for r in found.orderBy(F.desc("toxic"), "term").limit(most_terms).collect())
+    return tuple(r["term"] for r in found.orderBy(F.desc("toxic"), "term").collect())
 
 
 def _measured(text: Column, terms: tuple[str, ...]) -> Column:
@@ -159,7 +167,7 @@ def _features(measures: np.ndarray) -> np.ndarray:
 
 
 def fit_toxicity(labelled: DataFrame) -> tuple[tuple[str, ...], np.ndarray]:
-    """(terms, weights) learned from rows (text, toxic 0 or 1) that fit on the driver as five numbers each."""
+    """(terms, weights) learned from rows (doc_id, text, toxic 0 or 1) that fit on the driver as five numbers each."""
     terms = learn_terms(labelled)
     rows = labelled.select(_measured(F.col("text"), terms).alias("m"), F.col("toxic").cast("double").alias("toxic")).toArrow()
     measures = rows["m"].combine_chunks().flatten().to_numpy().reshape(-1, 5) if rows.num_rows else np.zeros((0, 5))
@@ -196,6 +204,6 @@ def toxicity_scores(
     share = min(1.0, sample_rows / max(known.count(), 1))
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < share * (1 << 20)
     labelled = docs.where(drawn & ~held_out).select("doc_id", "text").join(known.where(drawn), "doc_id")
-    model = fit_toxicity(staged(labelled.select("text", "toxic"), "toxicity-labelled"))
+    model = fit_toxicity(staged(labelled.select("doc_id", "text", "toxic"), "toxicity-labelled"))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxic_score(F.col("text"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

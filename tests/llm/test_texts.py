@@ -142,3 +142,13 @@ def test_toxic_texts_are_learned_and_quotation_counts_less(spark, docs):
     assert len(rows) == len(texts)
     assert all(rows[i].predicted == (i % 3 == 0) for i in range(90))
     assert rows[90].predicted == 1 and rows[91].score < rows[90].score and rows[92].predicted == rows[93].predicted == 0
+
+
+def test_rare_languages_have_toxic_terms_of_their_own(spark, docs):
+    # Made-up insults: blorp in 500 texts, zwirnak in 8 of another language.
+    texts = [f"you are a {'blorp' if i % 2 else 'friend'} number {i} today" for i in range(1000)]
+    texts += [f"tegen {'zwirnak' if i % 2 else 'morgul'} {i} halden" for i in range(16)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(len(texts))], "doc_id bigint, toxic int")
+    texts += ["sel zwirnak oden", "sel morgul oden"]
+    rows = {r.doc_id: r.predicted for r in toxicity_scores(docs(enumerate(texts)), labels, F.col("doc_id") >= 1016).collect()}
+    assert (rows[1016], rows[1017]) == (1, 0)

@@ -65,9 +65,13 @@ def chat_texts(conversations: DataFrame) -> DataFrame:
 
     Conversations of more than ``CHUNK_TURNS`` turns go on in further parts.
     Null roles are named unknown, null texts are empty, and rows without a
-    turn number come last.  An empty table gives an empty result.
+    turn number come last.  A row without a conversation id is a conversation of
+    one turn, whose conv_id stays null.  An empty table gives an empty result.
     """
-    turns = maximal(conversations.select("conv_id", "turn", "role", "text"))
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    # Of equal conversations one with an id stays, as false comes before true.
+    key = F.struct(F.col("conv_id").isNull().alias("none"), F.col("conv_id").alias("id"), alone.alias("alone"))
+    turns = maximal(conversations.select(key.alias("conv_id"), "turn", "role", "text"))
     rows = turns.select("conv_id", F.floor(F.col("place") / CHUNK_TURNS).alias("part"), "place", rendered_turn(F.col("role"), F.col("text")).alias("_turn"))
     parts = rows.groupBy("conv_id", "part").agg(F.count("*").alias("n_turns"), F.array_sort(F.collect_list(F.struct("place", "_turn"))).alias("_turns"))
-    return parts.select("conv_id", "part", "n_turns", F.array_join(F.col("_turns._turn"), "").alias("text"))
+    return parts.select(F.col("conv_id.id").alias("conv_id"), "part", "n_turns", F.array_join(F.col("_turns._turn"), "").alias("text"))

@@ -114,3 +114,12 @@ def test_only_maximal_conversations_are_rendered(spark):
     assert found[3, 0].text == "<|im_start|>user\nhi<|im_end|>\n<|im_start|>assistant\nhello < |im_end|><|im_end|>\n<|im_start|>user\nbye<|im_end|>\n"
     assert found[7, 0].text.index("first") < found[7, 0].text.index("late")
     assert [found[8, i].n_turns for i in range(3)] == [1000, 1000, 500]
+
+
+def test_turns_without_a_conversation_id_stand_alone(spark):
+    # Made-up turns.
+    rows = [(1, 0, "user", "hello"), (1, 1, "bot", "hi"), (2, 0, "user", "bye")]
+    rows += [(None, 0, "user", "hello"), (None, 0, "user", "bye"), (None, 5, "user", "what now"), (None, 5, "user", "what now"), (None, None, None, None)]
+    found = chat_texts(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()
+    assert sorted((r.conv_id or 0, r.n_turns, r.text.count("<|im_start|>")) for r in found) == [(0, 1, 1), (0, 1, 1), (1, 2, 2), (2, 1, 1)]
+    assert {r.text for r in found if r.conv_id is None} == {"<|im_start|>user\nwhat now<|im_end|>\n", "<|im_start|>unknown\n<|im_end|>\n"}

@@ -42,21 +42,27 @@ class Lexicon:
     def __init__(self, terms: tuple[str, ...]):
         self.below: list[dict[str, int]] = [{}]
         self.errors: list[int] = [-1]  # allowed where a term ends, else -1
+        self.most: list[int] = [0]  # allowed by any term that goes through the node
         self.stems: set[int] = set()
         for term in terms:
-            node = 0
+            node, size = 0, len(term)
+            allowed = 0 if term.endswith(STEM) or size < 5 else 1 if size < 9 else 2
+            self.most[0] = max(self.most[0], allowed)
             for letter in term.rstrip(STEM):
                 if letter not in self.below[node]:
                     self.below[node][letter] = len(self.below)
                     self.below.append({})
                     self.errors.append(-1)
+                    self.most.append(0)
                 node = self.below[node][letter]
+                self.most[node] = max(self.most[node], allowed)
             if term.endswith(STEM):
                 self.stems.add(node)
             else:
-                self.errors[node] = 0 if len(term) < 5 else 1 if len(term) < 9 else 2
+                self.errors[node] = allowed
         self.start = self._closed({0: 0})
         self.moves: dict[tuple[frozenset, str], frozenset] = {}
+        self.held = 0  # nodes in all states of moves
         self.known: dict[str, float] = {}
 
     def _closed(self, state: dict[int, int]) -> frozenset:
@@ -65,7 +71,7 @@ class Lexicon:
         while work:
             node, spent = work.pop()
             for child in self.below[node].values() if spent < 2 else ():
-                if state.get(child, 3) > spent + 1:
+                if spent < self.most[child] and state.get(child, 3) > spent + 1:
                     state[child] = spent + 1
                     work.append((child, spent + 1))
         return frozenset(state.items())
@@ -75,9 +81,9 @@ class Lexicon:
         for node, spent in state:
             for own, child in self.below[node].items():
                 cost = spent + (own != letter)
-                if cost <= 2 and cost < reached.get(child, 3):
+                if cost <= self.most[child] and cost < reached.get(child, 3):
                     reached[child] = cost
-            if spent < 2 and spent + 1 < reached.get(node, 3):
+            if spent < self.most[node] and spent + 1 < reached.get(node, 3):
                 reached[node] = spent + 1
         return self._closed(reached)
 
@@ -93,7 +99,11 @@ class Lexicon:
         state = self.start
         for letter in word:
             if (move := (state, letter)) not in self.moves:
+                if self.held > 1_000_000:
+                    self.moves.clear()
+                    self.held = 0
                 self.moves[move] = self._move(state, letter)
+                self.held += len(self.moves[move])
             state = self.moves[move]
             if not state:
                 return 0.0

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import byte_bpe, chats, exact_copies, mixture, near_texts, near_vectors, quality, secrets, toxicity
+from . import byte_bpe, chats, exact_copies, filter_audit, languages, mixture, near_texts, near_vectors, quality, ranked_search, secrets, toxicity
 from . import personal_data as personal
 
 
@@ -96,3 +96,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda s: s["kind"] != "term")
     counts = [_count(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal.PATTERNS]
     return found.select("doc_id", *counts, F.sha2(_joined(base).cast("binary"), 256).alias("base_sha256"), _joined(F.col("spans")).alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions."""
+    return ranked_search.ranked_search(_documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def text_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document; a third of all ids is held out from learning."""
+    documents = _documents(spark, folder)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    found = languages.languages(documents, ~held_out)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("lang").alias("lang_pred"), "score", "accepted")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each language, in every order."""
+    return filter_audit.filter_audit(_documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet"))

@@ -57,14 +57,17 @@ class Words:
     raw: np.ndarray
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Find and hash the words of each text; null is empty."""
+def words_of(texts: pa.Array, apart: np.ndarray = _SPACE) -> Words:
+    """Find and hash the words of each text; null is empty.
+
+    ``apart`` says of each byte value whether it separates words.
+    """
     texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = texts.buffers()[2]
     raw = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]] if data else np.zeros(0, np.uint8)
     bounds = bounds - bounds[0]
-    inside = np.flatnonzero(~_SPACE[raw])
+    inside = np.flatnonzero(~apart[raw])
     if not len(inside):
         return Words(np.zeros(len(texts), np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64), raw[:0])
     first = np.zeros(len(raw) + 1, bool)

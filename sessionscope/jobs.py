@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from .plans import columns, fleet, history, load, maintenance, quality, reports
+from .plans import columns, concurrency, fleet, history, load, maintenance, quality, reports
 from .session import new_run_dir
 from .sources import Telemetry, latest_snapshots
 from .streaming.snapshot_stream import read_stream_output, stream_report
@@ -369,6 +369,11 @@ def merge_session_history(spark: SparkSession, root: str, out_dir: str | None =
     return maintenance.merge_session_history(_t(spark, root), out_dir or new_run_dir(spark, "history"))
 
 
+def refresh_telemetry_store(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Take the delivered telemetry into a lasting store and renew its reports; see :mod:`.sources.store`."""
+    return maintenance.refresh_by_landing(_t(spark, root), out_dir or new_run_dir(spark, "store"))
+
+
 # Streams -------------------------------------------------------------------------
 
 
@@ -452,3 +457,15 @@ def fleet_load_overview(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_operator_load(spark: SparkSession, root: str) -> DataFrame:
     return load.plan_operator_load(_t(spark, root))
+
+
+def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    return concurrency.peak_concurrency(_t(spark, root))
+
+
+def readings_with_server_state(spark: SparkSession, root: str) -> DataFrame:
+    return concurrency.readings_with_server_state(_t(spark, root))
+
+
+def blocking_cycles(spark: SparkSession, root: str) -> DataFrame:
+    return concurrency.blocking_cycles(_t(spark, root))

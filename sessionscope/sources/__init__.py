@@ -1,6 +1,7 @@
 """Reading telemetry tables and writing report tables."""
 
 from .schemas import FACT_TABLES, K, KS, REDELIVERED, ROW_KEYS, SCHEMAS
+from .store import StoredTelemetry, take_in
 from .telemetry import Telemetry, in_manifest, latest_snapshots, with_snapshot_context
 
 __all__ = [
@@ -10,8 +11,10 @@ __all__ = [
     "KS",
     "ROW_KEYS",
     "SCHEMAS",
+    "StoredTelemetry",
     "Telemetry",
     "in_manifest",
     "latest_snapshots",
+    "take_in",
     "with_snapshot_context",
 ]

@@ -18,12 +18,16 @@ stream gives the reports of just those snapshots.
 
 from __future__ import annotations
 
-from datetime import datetime
+import copy
+from collections.abc import Iterable
+from datetime import date, timedelta
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from ..functions import snapshot_date
 from .schemas import FACT_TABLES, K, REDELIVERED, ROW_KEYS, SCHEMAS
 
 DEFAULT_LAYOUT = "{root}/{name}.parquet"
@@ -38,22 +42,13 @@ class Telemetry:
     Spark file format.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        root: str,
-        layout: str = DEFAULT_LAYOUT,
-        fmt: str = "parquet",
-        manifest: DataFrame | None = None,
-        time_range: tuple[datetime, datetime] | None = None,
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, layout: str = DEFAULT_LAYOUT, fmt: str = "parquet") -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.layout = layout
         self.fmt = fmt
-        self._manifest = manifest
-        self._time_range = time_range
-        self._checked: set[str] = set()
+        self._manifest: DataFrame | None = None
+        self._dates: list[date] | None = None
 
     def path(self, name: str) -> str:
         return self.layout.format(root=self.root, name=name)
@@ -61,58 +56,59 @@ class Telemetry:
     def raw(self, name: str) -> DataFrame:
         """The table as delivered, read with its declared schema.
 
-        Within a time range (see :meth:`within`), tables keyed by snapshot
-        keep only rows whose ``snapshot_ts`` lies inside it.  A declared
-        column that the files lack raises ``ValueError``; Spark alone would
-        read it as NULL.
+        On chosen dates (see :meth:`on_dates`), tables keyed by snapshot keep
+        only the rows of snapshots taken then.  Spark reads a column that a file
+        lacks as NULL; :meth:`check_columns` finds such files.
         """
-        self._check_columns(name)
         df = self.spark.read.schema(SCHEMAS[name]).format(self.fmt).load(self.path(name))
-        if self._time_range is not None and "snapshot_ts" in SCHEMAS[name].fieldNames():
-            lo, hi = (F.lit(v.isoformat(sep=" ")).cast("timestamp_ntz") for v in self._time_range)
-            df = df.where(F.col("snapshot_ts").between(lo, hi))
+        if self._dates is not None and "snapshot_ts" in SCHEMAS[name].fieldNames():
+            df = df.where(taken_on(self._dates))
         return df
 
-    def _check_columns(self, name: str) -> None:
-        """Compare the stored column names with the declared ones, once per table (reads one file's footer)."""
-        if name in self._checked or self.fmt not in SELF_DESCRIBING:
-            return
-        try:
-            stored = self.spark.read.format(self.fmt).load(self.path(name)).columns
-        except AnalysisException as error:
-            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
-                raise
-            return  # a folder without files yet
-        missing = {c.lower() for c in SCHEMAS[name].fieldNames()} - {c.lower() for c in stored}
-        if missing:
-            raise ValueError(f"table {name} at {self.path(name)} lacks the columns {sorted(missing)}")
-        self._checked.add(name)
-
-    def _seen_through(self, manifest: DataFrame | None, time_range: tuple[datetime, datetime] | None) -> "Telemetry":
-        seen = Telemetry(self.spark, self.root, self.layout, self.fmt, manifest, time_range)
-        seen._checked = self._checked
-        return seen
+    def check_columns(self, names: Iterable[str] = SCHEMAS) -> None:
+        """Raise ``ValueError`` if a table's files lack a declared column.
+
+        Jobs that take in new files call this once; it reads one file's footer per table.
+        """
+        for name in names if self.fmt in SELF_DESCRIBING else ():
+            try:
+                stored = self.spark.read.format(self.fmt).load(self.path(name)).columns
+            except AnalysisException as error:
+                if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                    raise
+                continue  # a folder without files yet
+            missing = {c.lower() for c in SCHEMAS[name].fieldNames()} - {c.lower() for c in stored}
+            if missing:
+                raise ValueError(f"table {name} at {self.path(name)} lacks the columns {sorted(missing)}")
 
     def with_manifest(self, manifest: DataFrame) -> "Telemetry":
         """The same tables seen through another manifest (a subset of snapshots)."""
-        return self._seen_through(manifest, self._time_range)
+        seen = copy.copy(self)
+        seen._manifest = manifest
+        return seen
 
-    def within(self, first: datetime, last: datetime) -> "Telemetry":
-        """The same tables, reading only snapshots taken from ``first`` to ``last``.
+    def on_dates(self, dates: Iterable[date]) -> "Telemetry":
+        """The same tables, reading only snapshots taken on these dates.
 
-        The bound is a plain column filter, so it reaches the file scan:
-        Parquet skips row groups whose ``snapshot_ts`` statistics lie outside
-        it.  Use it
-        when the manifest is a small, recent subset (a stream's micro-batch,
-        the newest snapshots) so a report does not read the whole history to
-        find a few snapshots.
+        The bound is a plain column filter, so it reaches the file scan: stored
+        tables open only the folders of these dates, and other Parquet files skip
+        row groups whose ``snapshot_ts`` lies outside them.
         """
-        return self._seen_through(self._manifest, (first, last))
+        seen = copy.copy(self)
+        seen._dates = sorted(set(dates))
+        return seen
+
+    def manifest_dates(self) -> list[date]:
+        """The dates on which the manifest's snapshots were taken: one value a day, however many snapshots."""
+        found = self.snapshots().select(snapshot_date("snapshot_ts").alias("d")).where("d is not null").distinct().collect()
+        return sorted(r.d for r in found)
 
     def within_manifest(self) -> "Telemetry":
-        """The tables bounded to the time range the manifest spans (one small aggregate)."""
-        first, last = self.snapshots().agg(F.min("snapshot_ts"), F.max("snapshot_ts")).first()
-        return self if first is None else self.within(first, last)
+        """The tables bounded to the dates of the manifest, for manifests that are a small part of the history.
+
+        Days in between are skipped too, so a server whose last snapshot is years old doesn't widen the scan.
+        """
+        return self.on_dates(self.manifest_dates())
 
     def snapshots(self) -> DataFrame:
         """The manifest: one row per complete snapshot."""
@@ -145,6 +141,19 @@ class Telemetry:
         return df
 
 
+def taken_on(dates: list[date], ts: str = "snapshot_ts") -> Column:
+    """Whether ``ts`` lies on one of these ascending dates; neighbouring dates make one range."""
+    ranges: list[list[date]] = []
+    for day in dates:
+        if ranges and day <= ranges[-1][1]:
+            ranges[-1][1] = day + timedelta(days=1)
+        else:
+            ranges.append([day, day + timedelta(days=1)])
+    at = lambda day: F.lit(day.isoformat()).cast("timestamp_ntz")
+    parts = [(F.col(ts) >= at(first)) & (F.col(ts) < at(end)) for first, end in ranges]
+    return reduce(Column.__or__, parts) if parts else F.lit(False)
+
+
 def in_manifest(df: DataFrame, manifest: DataFrame) -> DataFrame:
     """Keep rows whose snapshot key appears in ``manifest`` (an ``EXISTS``)."""
     return df.join(manifest.select(*K), K, "left_semi")

@@ -16,6 +16,7 @@ from pyspark.sql.utils import AnalysisException
 from .plans import columns, concurrency, fleet, history, load, maintenance, quality, reports
 from .session import new_run_dir
 from .sources import Telemetry, latest_snapshots
+from .streaming.idle_changes import read_idle_changes, track_idle_changes
 from .streaming.snapshot_stream import read_stream_output, stream_report
 
 # The login used by the single-login examples of the reports.
@@ -419,6 +420,10 @@ def stream_idle_transactions(spark: SparkSession, root: str, out_dir: str | None
 def stream_blocking_alerts(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     return _streamed(spark, root, history.blocking_alerts, "stream-blocking", out_dir)
 
+def stream_idle_transaction_changes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    run = out_dir or new_run_dir(spark, "stream-idle-changes")
+    track_idle_changes(spark, root, f"{run}/out", f"{run}/checkpoint")
+    return read_idle_changes(spark, f"{run}/out")
 
 
 # Further analyses ----------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 The manifest is the stream: the collector writes a snapshot's manifest row
 last, so when a manifest file appears, every fact row of its snapshots has
-already landed.  Each micro-batch re-reads the fact tables over the time span
+already landed.  Each micro-batch re-reads the fact tables on the dates
 of its snapshots (a filter the Parquet scan applies to row-group statistics),
 restricts them to the batch's snapshots and runs an ordinary batch report, written to its own
 ``batch_id=N`` folder with overwrite semantics.  Progress lives in the
@@ -23,40 +23,29 @@ from ..sources import SCHEMAS, Telemetry
 ReportBuilder = Callable[[Telemetry], DataFrame]
 
 
-def stream_report(
+def follow_manifest(
     spark: SparkSession,
     root: str,
-    build: ReportBuilder,
-    out_dir: str,
+    run_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     manifest_path: str | None = None,
     files_per_batch: int = 1,
     available_now: bool = True,
 ):
-    """Start a streaming report over the manifest at ``manifest_path``.
+    """Call ``run_batch`` with the snapshots of each newly landed manifest file.
 
-    ``build`` turns a :class:`Telemetry` bundle (restricted to the batch's
-    snapshots) into the report.  With ``available_now`` the query processes
-    everything that has landed and stops; otherwise it keeps running and the
-    caller owns the returned ``StreamingQuery``.
+    With ``available_now`` the query processes everything that has landed and
+    stops; otherwise it keeps running and the caller owns the returned
+    ``StreamingQuery``.
     """
-    base = Telemetry(spark, root)
     # A glob, so the source accepts a single manifest file as well as a
     # folder that manifest files keep landing in.
-    source = manifest_path or base.path("snapshots") + "*"
+    source = manifest_path or Telemetry(spark, root).path("snapshots") + "*"
     manifest = (
         spark.readStream.schema(SCHEMAS["snapshots"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
     )
-
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        # Fact tables are read only over the time span of the batch's
-        # snapshots, so a batch costs what it holds, not the whole history.
-        t = Telemetry(batch.sparkSession, root).with_manifest(batch).within_manifest()
-        report = build(t)
-        report.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
-
     writer = manifest.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()
@@ -65,6 +54,23 @@ def stream_report(
     return query
 
 
+def stream_report(spark: SparkSession, root: str, build: ReportBuilder, out_dir: str, checkpoint_dir: str, **options):
+    """Start a streaming report over the manifest; ``options`` are those of :func:`follow_manifest`.
+
+    ``build`` turns a :class:`Telemetry` bundle (restricted to the batch's
+    snapshots) into the report.
+    """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        # Fact tables are read only on the dates of the batch's snapshots,
+        # so a batch costs what it holds, not the whole history.
+        t = Telemetry(batch.sparkSession, root).with_manifest(batch).within_manifest()
+        report = build(t)
+        report.write.mode("overwrite").parquet(f"{out_dir}/batch_id={batch_id}")
+
+    return follow_manifest(spark, root, run_batch, checkpoint_dir, **options)
+
+
 def read_stream_output(spark: SparkSession, out_dir: str) -> DataFrame:
     """All rows a streaming report has written, without the batch column."""
     return spark.read.parquet(out_dir).drop("batch_id")

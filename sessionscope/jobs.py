@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from .plans import columns, concurrency, fleet, history, load, maintenance, quality, reports
+from .plans import columns, concurrency, fleet, history, load, maintenance, quality, reports, summaries
 from .session import new_run_dir
 from .sources import Telemetry, latest_snapshots
 from .streaming.idle_changes import read_idle_changes, track_idle_changes
@@ -375,6 +375,14 @@ def refresh_telemetry_store(spark: SparkSession, root: str, out_dir: str | None
     return maintenance.refresh_by_landing(_t(spark, root), out_dir or new_run_dir(spark, "store"))
 
 
+def date_range_summaries(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct logins and CPU percentiles of every seven days, from stored daily summaries."""
+    path = out_dir or new_run_dir(spark, "summaries")
+    t = _t(spark, root)
+    summaries.renew_summaries(t, t.snapshots(), path)
+    return summaries.rolling(spark, path)
+
+
 # Streams -------------------------------------------------------------------------
 
 
@@ -474,3 +482,7 @@ def readings_with_server_state(spark: SparkSession, root: str) -> DataFrame:
 
 def blocking_cycles(spark: SparkSession, root: str) -> DataFrame:
     return concurrency.blocking_cycles(_t(spark, root))
+
+
+def plan_changes(spark: SparkSession, root: str) -> DataFrame:
+    return load.plan_changes(_t(spark, root))

@@ -9,7 +9,7 @@ from sessionscope import jobs
 
 # Jobs that store data or run streams are planned as writes; every other
 # job returns a plan that can be inspected without running it.
-WRITERS = {"ingest_telemetry", "archive_reports", "merge_session_history"}
+WRITERS = {"ingest_telemetry", "archive_reports", "merge_session_history", "refresh_telemetry_store"}
 PLANNED = sorted(
     name
     for name, fn in vars(jobs).items()

@@ -324,12 +324,12 @@ def login_activity_daily(t: Telemetry) -> DataFrame:
     Requests are reduced to one row per session first, so the join to
     sessions is one-to-one on the session key.
     """
-    per_session = t.distinct("requests").groupBy(*KS).agg(
+    per_session = t.distinct("requests", "cpu_time", "wait_type").groupBy(*KS).agg(
         F.count(F.lit(1)).alias("_requests"),
         F.sum("cpu_time").alias("_cpu"),
         F.count("wait_type").alias("_waiting"),
     )
-    sessions = user_sessions(_listed(t, "sessions")).select(*KS, "login_name")
+    sessions = user_sessions(t.table("sessions", "is_user_process", "login_name")).select(*KS, "login_name")
     df = sessions.join(per_session, KS, "left")
     return df.groupBy(fold("login_name").alias("_login"), snapshot_date().alias("snapshot_date")).agg(
         F.min("login_name").alias("login_name"),

@@ -92,7 +92,7 @@ def snapshot_gaps(t: Telemetry) -> DataFrame:
 
 
 def _user_identities(t: Telemetry) -> DataFrame:
-    return user_sessions(t.table("sessions")).select(*KS, "login_time", "login_name")
+    return user_sessions(t.table("sessions", "is_user_process", "login_time", "login_name")).select(*KS, "login_time", "login_name")
 
 
 def session_churn(t: Telemetry) -> DataFrame:
@@ -102,16 +102,14 @@ def session_churn(t: Telemetry) -> DataFrame:
     a new login counts as both gone and new.
     """
     ordinals = snapshot_ordinals(t.snapshots())
-    present = _user_identities(t).join(ordinals, K).select("instance_id", "ordinal", "session_id", "login_time")
-    shifted = present.select(
-        "instance_id", (F.col("ordinal") + 1).alias("ordinal"), "session_id", "login_time", F.lit(True).alias("_before")
-    )
-    now = present.withColumn("_now", F.lit(True))
-    both = now.join(shifted, ["instance_id", "ordinal", "session_id", "login_time"], "full")
+    # Each session speaks for its own snapshot and for the one after it; both meet in one aggregate.
+    own, following = (F.struct((F.col("ordinal") + later).alias("ordinal"), F.lit(not later).alias("now")) for later in (0, 1))
+    seen = _user_identities(t).join(ordinals, K).select("instance_id", "session_id", "login_time", F.inline(F.array(own, following)))
+    both = seen.groupBy("instance_id", "ordinal", "session_id", "login_time").agg(F.max("now").alias("_now"), F.min("now").alias("_only_now"))
     counts = both.groupBy("instance_id", "ordinal").agg(
-        F.count("_now").alias("user_sessions"),
-        F.count(F.when(F.col("_now") & F.col("_before").isNull(), F.lit(1))).alias("new_sessions"),
-        F.count(F.when(F.col("_before") & F.col("_now").isNull(), F.lit(1))).alias("gone_sessions"),
+        F.count_if("_now").alias("user_sessions"),
+        F.count_if("_only_now").alias("new_sessions"),
+        F.count_if(~F.col("_now")).alias("gone_sessions"),
     )
     out = ordinals.join(counts, ["instance_id", "ordinal"], "left")
     return out.select(
@@ -185,7 +183,7 @@ def _runs(rows: DataFrame, ordinals: DataFrame, value_aggs: list) -> DataFrame:
 def persistent_idle_transactions(t: Telemetry) -> DataFrame:
     """Sessions idle inside a transaction over two or more consecutive snapshots."""
     idle = idle_transactions(t).select(*KS, "login_name")
-    sessions = t.table("sessions").select(*KS, "login_time")
+    sessions = t.table("sessions", "login_time")
     rows = idle.join(sessions, KS)
     runs = _runs(rows, snapshot_ordinals(t.snapshots()), [F.max(F.struct("snapshot_ts", "login_name")).alias("_last")])
     return runs.select(

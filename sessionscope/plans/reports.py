@@ -43,7 +43,7 @@ from ..operators import (
     session_temp_space_mb,
     user_sessions,
 )
-from ..sources import K, KS, Telemetry, with_snapshot_context
+from ..sources import K, KS, SCHEMAS, Telemetry, with_snapshot_context
 
 INFO_CHOICES = ("IDLE", "COUNT", "SLEEPING")
 ORDER_CHOICES = ("CPU", "DURATION")
@@ -258,7 +258,7 @@ def idle_transactions(t: Telemetry) -> DataFrame:
     counter and status.  The collector is not excluded.
     ``running_time`` is the time since login.
     """
-    sessions = user_sessions(t.distinct("sessions"))
+    sessions = user_sessions(t.distinct("sessions", *SCHEMAS["sessions"].fieldNames()))
     sessions = sessions.join(t.raw("session_transactions").select(*KS), KS, "left_semi")
     sessions = sessions.join(t.raw("requests").select(*KS), KS, "left_anti")
     sessions = sessions.join(t.snapshots().select(*K), K, "left_semi")

@@ -27,8 +27,8 @@ SUMMARY = StructType().add("instance_id", StringType()).add("requests", LongType
 def daily_summaries(t: Telemetry) -> DataFrame:
     """``instance_id, snapshot_date`` with the number of requests and sketches of logins and request CPU."""
     day = ["instance_id", "snapshot_date"]
-    logins = with_snapshot_date(user_sessions(t.table("sessions"))).groupBy(*day).agg(F.hll_sketch_agg(fold("login_name"), LOGIN_BITS).alias("logins"))
-    requests = with_snapshot_date(t.table("requests")).groupBy(*day).agg(
+    logins = with_snapshot_date(user_sessions(t.table("sessions", "is_user_process", "login_name"))).groupBy(*day).agg(F.hll_sketch_agg(fold("login_name"), LOGIN_BITS).alias("logins"))
+    requests = with_snapshot_date(t.table("requests", "cpu_time")).groupBy(*day).agg(
         F.count("*").alias("requests"), F.kll_sketch_agg_bigint("cpu_time", CPU_ITEMS).alias("cpu")
     )
     days = with_snapshot_date(t.snapshots()).select(*day).distinct()

@@ -116,26 +116,29 @@ class Telemetry:
             return self._manifest
         return self.raw("snapshots")
 
-    def distinct(self, name: str) -> DataFrame:
+    def distinct(self, name: str, *columns: str) -> DataFrame:
         """The table with exact re-deliveries dropped, whatever its snapshot.
 
         Only tables that can hold re-deliveries pay for a de-duplication.
-        Rows with equal keys are copies, so one row per key is kept; columns
-        that the caller doesn't use drop out of the aggregate, the shuffle
-        and the file scan.
+        Rows with equal keys are copies, so one row per key is kept.  With
+        ``columns`` the result has only the keys and these, which lets Spark
+        drop copies by hash instead of sorting; without, columns that the caller
+        doesn't use still drop out of the shuffle and the file scan.
         """
+        keys = ROW_KEYS.get(name, [])
         df = self.raw(name)
+        if columns:
+            df = df.select(*dict.fromkeys([*keys, *columns]))
         if name not in REDELIVERED:
             return df
-        if name not in ROW_KEYS:
+        if columns or not keys:
             return df.distinct()
-        keys = ROW_KEYS[name]
         others = [F.first(c).alias(c) for c in df.columns if c not in keys]
         return df.groupBy(*keys).agg(*others).select(*df.columns)
 
-    def table(self, name: str) -> DataFrame:
-        """Distinct rows of a fact table whose snapshot is in the manifest."""
-        df = self.distinct(name)
+    def table(self, name: str, *columns: str) -> DataFrame:
+        """Distinct rows of a fact table whose snapshot is in the manifest; ``columns`` as in :meth:`distinct`."""
+        df = self.distinct(name, *columns)
         if name in FACT_TABLES or name == "page_catalog":
             df = in_manifest(df, self.snapshots())
         return df

@@ -19,6 +19,7 @@ from itertools import permutations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -45,42 +46,45 @@ def _shards(texts: pa.Array) -> Iterator[tuple[int, int]]:
 
 
 def _compressed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A shard per run of texts, with codes that count its own words from 0."""
+    """A shard per run of texts."""
     for batch in batches:
         for start, end in _shards(batch["text"]):
             split = pa.compute.ascii_split_whitespace(batch["text"].slice(start, end - start).cast(pa.large_string()).fill_null(""))
             owner, words = pa.compute.list_parent_indices(split), split.flatten()
             whole = pa.compute.not_equal(words, "")  # white space at either end leaves an empty piece
             words = words.filter(whole).dictionary_encode()
-            width = max(len(words.dictionary), 1)
+            codes = np.array([xxhash.xxh3_64_intdigest(word) for word in words.dictionary.to_pylist()], np.uint64).view(np.int64)
+            width = max(len(codes), 1)
             cells, times = np.unique(owner.filter(whole).to_numpy() * width + words.indices.to_numpy(), return_counts=True)
             row_ends = np.searchsorted(cells, np.arange(end - start + 1) * width)
             lists = {
                 "rows": batch["row"].slice(start, end - start),
                 "row_ends": pa.array(row_ends.astype(np.int32)),
-                "codes": pa.array((cells % width).astype(np.int32)),
+                "codes": pa.array(codes[cells % width] if len(codes) else codes),
                 "times": pa.array(times.astype(np.int32)),
                 "words": words.dictionary.cast(pa.string()),
+                "word_codes": pa.array(codes),
             }
             columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists.values()]
             yield pa.RecordBatch.from_arrays(columns, list(lists))
 
 
 def term_matrix(docs: DataFrame, row: Column, text: Column) -> tuple[DataFrame, DataFrame]:
-    """The document-term matrix of a corpus: (dictionary, shards).
+    """The document-term matrix of a corpus, written to the shared folder: (dictionary, shards).
 
     ``dictionary`` has the columns word and code.  A shard has the arrays ``rows``
     (the value of ``row`` for each document), ``row_ends`` (where each document
     begins and ends in the next two), ``codes`` and ``times``.  Words are runs of
     anything but ASCII white space; null texts have none.
+
+    A code is the word's 64-bit hash, so every shard knows it without asking the
+    others.  Should two words share one, they are still two entries of a row.
     """
     texts = docs.select(row.alias("row"), text.alias("text"))
-    local = f"rows array<{texts.schema['row'].dataType.simpleString()}>, row_ends array<int>, codes array<int>, times array<int>, words array<string>"
-    shards = staged(texts.mapInArrow(_compressed_rows, local).withColumn("shard", F.monotonically_increasing_id()), "matrix-shards")
-    used = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = staged(used.select("word").distinct().withColumn("code", F.monotonically_increasing_id()), "matrix-dictionary")
-    codes = used.join(dictionary, "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "code")))["code"].alias("_codes"))
-    return dictionary, shards.drop("words").join(codes, "shard", "left").withColumn("codes", F.transform("codes", lambda i: F.get("_codes", i))).drop("_codes")
+    arrays = "row_ends array<int>, codes array<bigint>, times array<int>, words array<string>, word_codes array<bigint>"
+    shards = staged(texts.mapInArrow(_compressed_rows, f"rows array<{texts.schema['row'].dataType.simpleString()}>, {arrays}"), "matrix-shards")
+    used = shards.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("word_codes").alias("code"))))
+    return staged(used.distinct(), "matrix-dictionary"), shards.drop("words", "word_codes")
 
 
 def word_figures(shards: DataFrame) -> DataFrame:
@@ -88,14 +92,13 @@ def word_figures(shards: DataFrame) -> DataFrame:
 
     def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows, row_ends, codes, times in zip(*(batch[name] for name in ("rows", "row_ends", "codes", "times"))):
+            for rows, row_ends, times in zip(batch["rows"], batch["row_ends"], batch["times"]):
                 ends = row_ends.values.to_numpy()
                 upto = np.concatenate([[0], np.cumsum(times.values.to_numpy(), dtype=np.int64)])
-                entries = np.concatenate([[0], np.cumsum(codes.values.is_valid().to_numpy(zero_copy_only=False))])
-                yield pa.RecordBatch.from_arrays([rows.values, pa.array(np.diff(upto[ends])), pa.array(np.diff(entries[ends]))], ["row", "n_words", "n_distinct"])
+                yield pa.RecordBatch.from_arrays([rows.values, pa.array(np.diff(upto[ends])), pa.array(np.diff(ends).astype(np.int64))], ["row", "n_words", "n_distinct"])
 
     kind = shards.schema["rows"].dataType.elementType.simpleString()
-    return shards.select("rows", "row_ends", "codes", "times").mapInArrow(figures, f"row {kind}, n_words bigint, n_distinct bigint")
+    return shards.select("rows", "row_ends", "times").mapInArrow(figures, f"row {kind}, n_words bigint, n_distinct bigint")
 
 
 def failures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", part_col: str = "lang") -> DataFrame:
@@ -105,7 +108,7 @@ def failures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", pa
     all but those with the smallest id fail E; a document without an id never does.
     """
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    capitals = F.length(text) - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    capitals = F.length(F.regexp_replace(text, "[^A-Z]+", ""))
     failed = lambda test, letter: F.when(test, letter).otherwise("")
     row = F.struct(
         F.col(id_col).cast("bigint").alias("doc_id"),

@@ -119,8 +119,12 @@ def fit_languages(
         n[feature] = texts
     weights = np.log((1 + n[-1]) / (1 + n[:-1])).astype(np.float32) + np.float32(0.1)
 
-    texts = known.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("_texts"))
-    sample = known.join(texts, "lang").where(F.pmod("key", F.lit(1 << 30)) * F.col("_texts") < sample_rows * (1 << 30)).dropDuplicates(["lang", "key"])
+    # A row per language; the sample is taken while reading, so no other text leaves its task.
+    sizes = known.select("lang", "key").distinct().groupBy("lang").agg(F.count("*")).collect()
+    if not sizes:
+        return LanguageModel(np.zeros(0, object), np.zeros((0, N_FEATURES), np.float32), weights, np.zeros((0, LENGTHS)))
+    distinct_texts = F.create_map(*(F.lit(value) for row in sizes for value in row))[F.col("lang")]
+    sample = known.where(F.pmod("key", F.lit(1 << 30)) * distinct_texts < sample_rows * (1 << 30)).dropDuplicates(["lang", "key"])
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -21,6 +21,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from .shingles import slices
 # Contractions, then a word, a number or marks with the space before, then white space.
 SPLIT = r"""'(?:[stmd]|re|ve|ll)| ?(?:\p{L}++|\p{N}++|[^\s\p{L}\p{N}]++)|\s+(?!\S)|\s+"""
 
+DECODED_TOGETHER = 1_000_000  # tokens
+
 
 def read_ranks(path: str) -> bytes:
     """The content of a rank file, to be handed to the functions below."""
@@ -51,6 +54,19 @@ def _tokens(ranks: bytes) -> list[bytes]:
     return [by_id.get(i, b"") for i in range(max(by_id) + 1)]
 
 
+@lru_cache(2)
+def _token_bytes(ranks: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(the bytes of all tokens in turn, where each token begins there, its length)."""
+    tokens = _tokens(ranks)
+    sizes = np.array([len(t) for t in tokens])
+    return np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(sizes) - sizes, sizes
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says, in turn."""
+    return np.arange(sizes.sum()) + np.repeat(starts - (np.cumsum(sizes) - sizes), sizes)
+
+
 @lru_cache(2)
 def merging(ranks: bytes):
     """The ``tokenizers`` model that merges the adjacent pair of lowest rank first."""
@@ -97,9 +113,8 @@ class TextEncoder:
         rows = np.fromiter(map(self.row.__getitem__, chain.from_iterable(found)), np.int64)
         sizes = self.ends[rows + 1] - self.ends[rows]
         upto = np.concatenate([[0], np.cumsum(sizes)])
-        at = np.arange(upto[-1]) + np.repeat(self.ends[rows] - upto[:-1], sizes)
         last = np.cumsum([len(x) for x in found], dtype=np.int64)
-        return np.diff(upto[last], prepend=0), self.ids[at]
+        return np.diff(upto[last], prepend=0), self.ids[_ranges(self.ends[rows], sizes)]
 
 
 @lru_cache(2)
@@ -131,8 +146,15 @@ def decode(token_ids: Column, ranks: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def joined(lists: pa.Array) -> pa.Array:
-        tokens = _tokens(shared.value)
-        return pa.array([b"".join([tokens[i] for i in x.values.to_numpy().tolist()]) if x.is_valid else b"" for x in lists], pa.binary())
+        table, starts, sizes = _token_bytes(shared.value)
+        lists = pa.concat_arrays([lists])
+        counts = pa.compute.list_value_length(lists).fill_null(0).to_numpy(zero_copy_only=False)
+        ids = lists.flatten().to_numpy()
+        # A piece of the list at a time, as every byte needs some memory while it is looked up.
+        parts = [table[_ranges(starts[part], sizes[part])] for part in (ids[i : i + DECODED_TOGETHER] for i in range(0, len(ids), DECODED_TOGETHER))]
+        upto = np.concatenate([[0], np.cumsum(sizes[ids])])
+        ends = upto[np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)].astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(np.concatenate([table[:0], *parts]))])
 
     return joined(token_ids)
 

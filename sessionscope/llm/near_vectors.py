@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,12 +26,16 @@ CHUNK_BITS = 16
 
 
 def learn_rotations(sample: np.ndarray, words: int, rounds: int = 30, seed: int = 0) -> np.ndarray:
-    """``words`` rotations (dimension x bits) that fit the sample's signs; an empty sample gives random ones."""
+    """Rotations (dimension x bits) that fit the sample's signs; an empty sample gives random ones.
+
+    ``words`` of them for codes of 64 bits, and more for the shorter codes of short
+    vectors, so that every vector gets about as many Hamming tables.
+    """
     rng = np.random.default_rng(seed)
     size = sample.shape[1]
     bits = -(-min(64, max(size, CHUNK_BITS)) // CHUNK_BITS) * CHUNK_BITS
     made = []
-    for _ in range(words):
+    for _ in range(-(-words * 64 // bits)):
         turn = np.linalg.qr(rng.standard_normal((max(size, bits), max(size, bits))))[0][:size, :bits]
         for _ in range(rounds if len(sample) > bits and size >= bits else 0):
             u, _, v = np.linalg.svd(np.sign(sample @ turn).T @ sample, full_matrices=False)
@@ -70,8 +75,13 @@ def _first_meeting(codes: np.ndarray, table: int, row: int, others: np.ndarray)
     return ~(codes[others, :table] == codes[row, :table]).any(axis=1)
 
 
-def _codes(rows: pa.Table) -> np.ndarray:
-    return rows["codes"].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+def _codes(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """(codes with zeros at the end of shorter ones, their lengths)."""
+    lists = rows["codes"].combine_chunks()
+    lengths = pa.compute.list_value_length(lists).to_numpy()
+    codes = np.zeros((len(lengths), lengths.max(initial=0)), np.int32)
+    codes[np.arange(codes.shape[1]) < lengths[:, None]] = lists.flatten().to_numpy()
+    return codes, lengths
 
 
 def _candidates(most_bits: float):
@@ -80,13 +90,13 @@ def _candidates(most_bits: float):
     def work(rows: pa.Table) -> pa.Table | None:
         unit = np.array([rows[name].to_numpy() for name in ("key", "lo", "hi")])
         unit = np.append(0, np.cumsum((np.diff(unit, axis=1) != 0).any(axis=0)))
-        codes, near = _codes(rows), np.zeros(rows.num_rows, bool)
-        radius = most_bits * codes.shape[1] * CHUNK_BITS
+        (codes, lengths), near = _codes(rows), np.zeros(rows.num_rows, bool)
+        radius = most_bits * lengths * CHUNK_BITS  # rows of one unit have codes of one length
         for shift in range(1, rows.num_rows):  # all pairs of a unit, those at equal distance together
             at = np.flatnonzero(unit[shift:] == unit[:-shift])
             if not len(at):
                 break
-            close = at[np.bitwise_count(codes[at] ^ codes[at + shift]).sum(axis=1) <= radius]
+            close = at[np.bitwise_count(codes[at] ^ codes[at + shift]).sum(axis=1) <= radius[at]]
             near[close] = near[close + shift] = True
         return pa.table({"id": rows["id"].to_numpy()[near]}) if near.any() else None
 
@@ -99,7 +109,7 @@ def _ranked(threshold: float):
     def work(rows: pa.Table) -> pa.Table | None:
         if rows.num_rows < 2:
             return None
-        codes = _codes(rows)
+        codes, _ = _codes(rows)
         ids, copies, own = (rows[name].to_numpy() for name in ("id", "copies", "own"))
         table, across = int(rows["chunk"][0].as_py()), rows["lo"][0].as_py() != rows["hi"][0].as_py()
         vectors = _rows(rows["vector"])

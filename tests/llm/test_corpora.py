@@ -103,6 +103,24 @@ def test_vector_links_match_brute_force(spark):
     assert near_vectors(table.limit(0)).count() == 0
 
 
+def test_vectors_of_several_lengths_in_one_table(spark):
+    rng = np.random.default_rng(7)
+    rows, want = [], set()
+    for size in (16, 32, 64, 384):
+        for _ in range(150):
+            a, b = rng.standard_normal((2, size))
+            b -= a * (a @ b) / (a @ a)
+            a, b = a / np.linalg.norm(a), b / np.linalg.norm(b)
+            near = 0.955 * a + np.sqrt(1 - 0.955**2) * b  # just above the threshold
+            want.add((size, len(rows)))
+            rows += [(len(rows), a.tolist()), (len(rows) + 1, near.tolist())]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = {r.vec_id for r in near_vectors(table).where("n_links > 0").collect()}
+    for size in (16, 32, 64, 384):
+        pairs = [i for s, i in want if s == size]
+        assert sum(i in found for i in pairs) >= 0.9 * len(pairs), size
+
+
 def test_only_maximal_conversations_are_rendered(spark):
     talk = [("user", "hi"), ("assistant", "hello <|im_end|>"), ("user", "bye")]
     rows = [(c, t, *talk[t]) for c, n in ((1, 1), (2, 2), (3, 3), (4, 3)) for t in range(n)]

@@ -84,10 +84,10 @@ def found_values(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return rows.select("doc_id", "kind", (F.col("end") - F.col("_length")).alias("start"), "end", "value", "before", "after")
 
 
-def _words(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, term): the distinct words of each document."""
+def _words(docs: DataFrame, id_col: str, text_col: str, *others: str) -> DataFrame:
+    """(doc_id, others, term): the distinct words of each document."""
     words = F.array_distinct(F.transform(F.regexp_extract_all(F.col(text_col), F.lit(WORDS), F.lit(1)), F.lower))
-    return docs.select(F.col(id_col).alias("doc_id"), F.explode(words).alias("term")).where("term != ''")
+    return docs.select(F.col(id_col).alias("doc_id"), *others, F.explode(words).alias("term")).where("term != ''")
 
 
 def _first_of_copies(holders: DataFrame, docs: DataFrame) -> DataFrame:
@@ -126,12 +126,17 @@ def disclosing_terms(
     own = F.log(n_docs / F.least("n_value", F.lit(max(n_docs - 1, 1))))
     # A word shares at most all documents of the value; more common ones can't reach the threshold.
     most = F.log("n_value") + (1 - threshold) * own + 1e-9
+    # What shares documents with a value is counted before its frequency in the corpus is looked up: few pairs are left by then.
+    held = holders.groupBy("doc_id").agg(F.collect_list(F.struct("value", "n_value", "first", "context")).alias("_values"))
+    near = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(held, "doc_id")
+    near = _words(near, "doc_id", "text", "_values").select("term", F.inline("_values"))
+    pairs = near.groupBy("value", "term").agg(
+        F.first("n_value").alias("n_value"), F.count("*").alias("n_both"), F.count_distinct(F.when(F.col("first"), F.col("context"))).alias("_contexts")
+    )
+    pairs = pairs.where(F.col("_contexts") >= least_contexts)
     words = _words(docs, id_col, text_col).groupBy("term").agg(F.count("*").alias("n_term")).where(F.col("n_term") >= least_contexts)
-    near = _words(docs.join(holders.select(F.col("doc_id").alias(id_col)).distinct(), id_col, "left_semi"), id_col, text_col)
-    pairs = near.join(words, "term").join(holders, "doc_id").where(F.log("n_term") <= most)
-    pairs = pairs.groupBy("value", "term", "n_value", "n_term").agg(F.count("*").alias("n_both"), F.count_distinct(F.when(F.col("first"), F.col("context"))).alias("_contexts"))
     shared = own + F.log(F.col("n_both") / F.col("n_term"))
-    return pairs.where((F.col("_contexts") >= least_contexts) & (shared >= threshold * own)).select("value", "term")
+    return pairs.join(words, "term").where((F.log("n_term") <= most) & (shared >= threshold * own)).select("value", "term")
 
 
 def occurrences(docs: DataFrame, terms: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

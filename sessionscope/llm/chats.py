@@ -68,7 +68,9 @@ def chat_texts(conversations: DataFrame) -> DataFrame:
     turn number come last.  A row without a conversation id is a conversation of
     one turn, whose conv_id stays null.  An empty table gives an empty result.
     """
-    alone = F.when(F.col("conv_id").isNull(), F.xxhash64("turn", "role", "text"))
+    columns = ("turn", "role", "text")
+    # The hash passes over nulls, so it also gets where they are.
+    alone = F.when(F.col("conv_id").isNull(), F.xxhash64(*columns, *(F.col(c).isNull() for c in columns)))
     # Of equal conversations one with an id stays, as false comes before true.
     key = F.struct(F.col("conv_id").isNull().alias("none"), F.col("conv_id").alias("id"), alone.alias("alone"))
     turns = maximal(conversations.select(key.alias("conv_id"), "turn", "role", "text"))

@@ -141,3 +141,10 @@ def test_turns_without_a_conversation_id_stand_alone(spark):
     found = chat_texts(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()
     assert sorted((r.conv_id or 0, r.n_turns, r.text.count("<|im_start|>")) for r in found) == [(0, 1, 1), (0, 1, 1), (1, 2, 2), (2, 1, 1)]
     assert {r.text for r in found if r.conv_id is None} == {"<|im_start|>user\nwhat now<|im_end|>\n", "<|im_start|>unknown\n<|im_end|>\n"}
+
+
+def test_rows_without_an_id_that_differ_in_their_nulls_stay_apart(spark):
+    # Made-up turns.
+    rows = [(None, None, "x", None), (None, None, None, "x")]
+    found = chat_texts(spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string")).collect()
+    assert sorted((r.n_turns, r.text) for r in found) == [(1, "<|im_start|>unknown\nx<|im_end|>\n"), (1, "<|im_start|>x\n<|im_end|>\n")]

@@ -60,10 +60,10 @@ def _compressed_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             lists = {
                 "rows": batch["row"].slice(start, end - start),
                 "row_ends": pa.array(row_ends.astype(np.int32)),
-                "codes": pa.array(codes[cells % width] if len(codes) else codes),
+                "places": pa.array((cells % width).astype(np.int32)),
                 "times": pa.array(times.astype(np.int32)),
                 "words": words.dictionary.cast(pa.string()),
-                "word_codes": pa.array(codes),
+                "codes": pa.array(codes),
             }
             columns = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists.values()]
             yield pa.RecordBatch.from_arrays(columns, list(lists))
@@ -74,17 +74,18 @@ def term_matrix(docs: DataFrame, row: Column, text: Column) -> tuple[DataFrame,
 
     ``dictionary`` has the columns word and code.  A shard has the arrays ``rows``
     (the value of ``row`` for each document), ``row_ends`` (where each document
-    begins and ends in the next two), ``codes`` and ``times``.  Words are runs of
+    begins and ends in the next two), ``places`` and ``times``, and ``codes``, the codes
+    of its words, in which ``places`` count from 0.  Words are runs of
     anything but ASCII white space; null texts have none.
 
     A code is the word's 64-bit hash, so every shard knows it without asking the
     others.  Should two words share one, they are still two entries of a row.
     """
     texts = docs.select(row.alias("row"), text.alias("text"))
-    arrays = "row_ends array<int>, codes array<bigint>, times array<int>, words array<string>, word_codes array<bigint>"
+    arrays = "row_ends array<int>, places array<int>, times array<int>, words array<string>, codes array<bigint>"
     shards = staged(texts.mapInArrow(_compressed_rows, f"rows array<{texts.schema['row'].dataType.simpleString()}>, {arrays}"), "matrix-shards")
-    used = shards.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("word_codes").alias("code"))))
-    return staged(used.distinct(), "matrix-dictionary"), shards.drop("words", "word_codes")
+    used = shards.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("codes").alias("code"))))
+    return staged(used.distinct(), "matrix-dictionary"), shards.drop("words")
 
 
 def word_figures(shards: DataFrame) -> DataFrame:

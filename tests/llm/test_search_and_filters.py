@@ -109,7 +109,7 @@ def test_matrix_gives_back_the_words(docs):
     for shard in shards.collect():
         for i, row in enumerate(shard.rows):
             part = slice(shard.row_ends[i], shard.row_ends[i + 1])
-            found[row] = {word[code]: n for code, n in zip(shard.codes[part], shard.times[part])}
+            found[row] = {word[shard.codes[place]]: n for place, n in zip(shard.places[part], shard.times[part])}
     assert found == {1: {"a": 1, "b": 2}, 2: {}, 3: {"a": 1, "c": 3, "A": 1}, 4: {"\xa0": 1, "é": 1}}
 
 

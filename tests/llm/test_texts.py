@@ -5,7 +5,9 @@ import gzip
 import os
 import random
 import re
+import time
 import urllib.parse
+import zlib
 
 import pytest
 import tiktoken
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sessionscope.llm import byte_bpe
 from sessionscope.llm.personal_data import PATTERNS, personal_spans, sanitised
-from sessionscope.llm.secrets import hidden, scan, secret_spans
+from sessionscope.llm.secrets import _unescaped, hidden, scan, secret_spans
 from sessionscope.llm.toxicity import Lexicon, toxicity_scores
 
 TEXTS = [None, "", " ", "it's 12 o'clock\n\n  ok", "naïve 日本語 🙂🙂 x", "a" * 20_000, "1234567 \t !?", "<|endoftext|>"]
@@ -77,6 +79,50 @@ def test_secrets_are_found_beside_what_cannot_be_decoded(data):
     assert hidden("q=caf%E9&password%3Dhunter2hunter2") == [("assign", 9, 34)]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_open_secrets_match_brute_force(docs, seed):
+    # Made-up fragments that meet in every way.
+    parts = ["token", "API_key", "passwd", '"', "'", " ", ":", "=", "AKIA", "ABCDEFGH1234", "hunter2/x", "0123456789abcdef" * 2, "-", "\n", "é", "🙂", "Secret"]
+    rng = random.Random(seed)
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(40))) for _ in range(300)] + [None, ""]
+    rules = {
+        "assign": (r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", lambda m: len(m[1]) >= 8),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
+        "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 32),
+    }
+    want = {i: {(k, m.start(), m.end()) for k, (rule, fits) in rules.items() for m in re.finditer(rule, t or "") if fits(m)} for i, t in enumerate(texts)}
+    found = docs(enumerate(texts)).select("doc_id", secret_spans(F.col("text")).alias("s"))
+    assert {r.doc_id: {(s.kind, s.start, s.end) for s in r.s if not s.decoded} for r in found.collect()} == want
+    assert found.limit(0).count() == 0
+
+
+def test_nested_escapes_are_resolved_one_by_one():
+    parts = ["%", "25", "41", "\\", "x", "u", "00", "&#", "37", ";", "4", "1", "z"]
+    rng = random.Random(9)
+    escape = re.compile(r"(?:%|\\x)([0-9A-Fa-f]{2})|(?:\\u|&#x(?=[0-9A-Fa-f]{1,6};))((?<=u)[0-9A-Fa-f]{4}|(?<=x)[0-9A-Fa-f]+;)|&#([0-9]{1,7});")
+    for _ in range(3000):
+        text = expected = "".join(rng.choice(parts) for _ in range(12))
+        while m := escape.search(expected):
+            code = int(m[3]) if m[3] else int(m[1] or m[2].rstrip(";"), 16)
+            if m[1] and code > 127:
+                code += 0xDC00  # one byte of a character
+            elif code > 0x10FFFF or 0xD7FF < code < 0xE000:
+                code = 0xFFFD
+            expected = expected[: m.start()] + chr(code) + expected[m.end() :]
+        expected = re.sub("[\udc80-\udcff]", "\ufffd", expected.encode(errors="surrogateescape").decode(errors="surrogateescape"))
+        assert _unescaped(text, lambda a, b: (a, b))[0] == expected, text
+
+
+def test_deep_escapes_and_large_packed_data_end_soon():
+    deep = "token=abcdefg%" + "25" * 500_000 + "41"  # made up
+    began = time.process_time()
+    assert hidden(f"see {deep} ok") == [("assign", 4, 4 + len(deep))]
+    lines = b"nothing to see here\n" * 500_000
+    packed = base64.b64encode(zlib.compress(lines + b"token=abcdefgh1234\n" + lines)).decode()
+    assert hidden(packed) == [("assign", 0, len(packed))]
+    assert time.process_time() - began < 60
+
+
 def brute_personal(text):
     digits = lambda s: re.sub("[^0-9]", "", s)
     luhn = lambda s: sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(s))) % 10 == 0

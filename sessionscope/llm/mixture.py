@@ -138,15 +138,24 @@ def mixed(
 
 
 def words_taken(docs: DataFrame, **options) -> DataFrame:
-    """doc_id, size, source_size, target and taken (words the mix takes, repeats counted)."""
+    """doc_id, size, source_size, target, taken (words the mix takes, repeats counted) and first_slot.
+
+    ``first_slot`` is where the mix first takes words of the document, null if
+    it takes none.  Null and empty texts have size 0 and are never taken; no
+    documents give no rows.
+    """
     sized, pieces = mixed(docs, **options)
-    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"))
+    taken = pieces.groupBy("doc_id").agg(F.sum("words").alias("taken"), F.min("slot").alias("first_slot"))
     found = sized.join(taken, "doc_id", "left")
-    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"))
+    return found.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"), "first_slot")
 
 
 def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """The documents of the mix, a row for each pass that takes any of their words; all columns stay."""
+    """The documents in the order of the mix, a row for each pass that takes any of their words; all columns stay.
+
+    Written out, each file is one stretch of the mix, so it holds the sources
+    close to their weights and can be trained on as it is.
+    """
     _, pieces = mixed(docs, id_col=id_col, **options)
-    taken = pieces.select(F.col("doc_id").alias(id_col), "pass").distinct().drop("pass")
-    return docs.join(taken, id_col).select(docs.columns)
+    turns = pieces.groupBy(F.col("doc_id").alias("_id"), "pass").agg(F.struct(F.min("slot"), F.min("first_word")).alias("_turn"))
+    return docs.join(turns, docs[id_col] == F.col("_id")).orderBy("_turn", "_id").select(*[docs[c] for c in docs.columns])

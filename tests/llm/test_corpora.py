@@ -40,6 +40,16 @@ def test_any_stretch_of_the_mix_is_close_to_the_weights(docs):
     assert abs(share - 0.25) < 0.03
 
 
+def test_mixed_documents_follow_the_schedule(docs):
+    rows = [(i, "w " * 100, "ab"[i >= 300]) for i in range(600)] + [(600, None, "a"), (601, "", None)]
+    sources = [r.source for r in mixed_documents(docs(rows), block_words=100, weights=(1, 3)).collect()]
+    assert all(abs(sources[i : i + 50].count("a") - 12.5) <= 3 for i in range(0, 550, 50))
+    taken = words_taken(docs(rows), block_words=100, weights=(1, 3)).orderBy("first_slot").where("taken > 0").collect()
+    early = [r.doc_id for r in taken[:100]]
+    assert abs(sum(i < 300 for i in early) - 25) <= 12  # second passes come late, so b has its share in first ones
+    assert words_taken(docs([])).count() == mixed_documents(docs([])).count() == 0
+
+
 def test_quality_is_learned_without_labels(docs):
     rng = random.Random(2)
     word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
-from .plans import columns, concurrency, fleet, history, load, maintenance, quality, reports, summaries
+from .plans import columns, concurrency, fleet, history, load, maintenance, quality, reports, summaries, usage
 from .session import new_run_dir
 from .sources import Telemetry, latest_snapshots
 from .streaming.idle_changes import read_idle_changes, track_idle_changes
@@ -486,3 +486,15 @@ def blocking_cycles(spark: SparkSession, root: str) -> DataFrame:
 
 def plan_changes(spark: SparkSession, root: str) -> DataFrame:
     return load.plan_changes(_t(spark, root))
+
+
+def hourly_cpu_by_login(spark: SparkSession, root: str) -> DataFrame:
+    return usage.hourly_cpu_by_login(_t(spark, root))
+
+
+def unusual_load_now(spark: SparkSession, root: str) -> DataFrame:
+    return usage.unusual_load_now(_t(spark, root))
+
+
+def table_load(spark: SparkSession, root: str) -> DataFrame:
+    return usage.table_load(_t(spark, root))

@@ -36,6 +36,18 @@ QUOTES = '"“”„«»‘’'
 _PIECES = re.compile(rf"[^\W\d_]+(?:[0-9@$!][^\W\d_]+)*|[{QUOTES}]")
 
 
+class State:
+    """Trie nodes that the letters so far can have led to, with the edits spent, and the states that follow."""
+
+    __slots__ = ("nodes", "after", "settled", "value")
+
+    def __init__(self, nodes: frozenset, settled: float | None, value: float):
+        self.nodes = nodes
+        self.after: dict[str, State] = {}
+        self.settled = settled  # what the word counts whatever follows, if that is known
+        self.value = value  # what it counts if it ends here
+
+
 class Lexicon:
     """A trie of terms, searched with a few spelling errors."""
 
@@ -60,10 +72,22 @@ class Lexicon:
                 self.stems.add(node)
             else:
                 self.errors[node] = allowed
-        self.start = self._closed({0: 0})
-        self.moves: dict[tuple[frozenset, str], frozenset] = {}
-        self.held = 0  # nodes in all states of moves
         self.known: dict[str, float] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Begin anew with the states, which are worked out as words need them."""
+        self.states: dict[frozenset, State] = {}
+        self.held = 0  # nodes in all states
+        self.start = self._state(self._closed({0: 0}))
+
+    def _state(self, nodes: frozenset) -> State:
+        if nodes not in self.states:
+            stem = any(spent == 0 and node in self.stems for node, spent in nodes)
+            spent = [cost for node, cost in nodes if cost <= self.errors[node]]
+            self.states[nodes] = State(nodes, 1.0 if stem else None if nodes else 0.0, 1.0 / (1 + min(spent)) if spent else 0.0)
+            self.held += len(nodes) + 1
+        return self.states[nodes]
 
     def _closed(self, state: dict[int, int]) -> frozenset:
         """Add the nodes reached by leaving out letters of a term."""
@@ -96,21 +120,16 @@ class Lexicon:
         return self.known[word]
 
     def _match(self, word: str) -> float:
+        if self.held > 1_000_000:
+            self._forget()
         state = self.start
         for letter in word:
-            if (move := (state, letter)) not in self.moves:
-                if self.held > 1_000_000:
-                    self.moves.clear()
-                    self.held = 0
-                self.moves[move] = self._move(state, letter)
-                self.held += len(self.moves[move])
-            state = self.moves[move]
-            if not state:
-                return 0.0
-            if any((node, 0) in state for node in self.stems):
-                return 1.0
-        spent = [cost for node, cost in state if cost <= self.errors[node]]
-        return 1.0 / (1 + min(spent)) if spent else 0.0
+            if letter not in state.after:
+                state.after[letter] = self._state(self._move(state.nodes, letter))
+            state = state.after[letter]
+            if state.settled is not None:
+                return state.settled
+        return state.value
 
     def measures(self, text: str) -> tuple[float, ...]:
         """Sums over the terms of a text: abuse, quoted, misspelled; the densest window; abuse per word."""

@@ -38,11 +38,11 @@ def idle_changes(t: Telemetry, compared: DataFrame) -> DataFrame:
     """Sessions idle in only one of two snapshots; ``compared`` has K and ``previous_ts``, NULL for a server's first."""
     before = compared.where("previous_ts is not null").select("instance_id", F.col("previous_ts").alias("snapshot_ts"))
     now = t.with_manifest(compared.select(*K).union(before).distinct()).within_manifest()
-    idle = idle_transactions(now).select(*KS, "login_name").join(now.table("sessions").select(*KS, "login_time"), KS)
-    later = idle.join(compared.select(*K), K).withColumn("change", F.lit("began"))
-    pairs = compared.select("instance_id", F.col("previous_ts").alias("snapshot_ts"), F.col("snapshot_ts").alias("_next"))
-    earlier = idle.join(pairs, K).withColumn("snapshot_ts", F.col("_next")).drop("_next").withColumn("change", F.lit("ended"))
-    both = later.unionByName(earlier).groupBy(*SESSION, "snapshot_ts")
+    idle = idle_transactions(now, also=["login_time"]).select(*KS, "login_time", "login_name")
+    # A snapshot's idle sessions count as begun in it and as ended in the one after it.
+    began = compared.select(*K, F.col("snapshot_ts").alias("_at"), F.lit("began").alias("change"))
+    ended = compared.select("instance_id", "previous_ts", "snapshot_ts", F.lit("ended"))
+    both = idle.join(began.union(ended), K).withColumn("snapshot_ts", F.col("_at")).groupBy(*SESSION, "snapshot_ts")
     once = both.agg(F.count("*").alias("_n"), F.first("change").alias("change"), F.first("login_name").alias("login_name")).where("_n = 1")
     return once.select(*K, "session_id", "login_time", "change", "login_name")
 

@@ -1,4 +1,4 @@
-"""Reports produced continuously, one micro-batch per newly landed snapshot file.
+"""Reports produced continuously, one micro-batch for the snapshots that landed since the last.
 
 The manifest is the stream: the collector writes a snapshot's manifest row
 last, so when a manifest file appears, every fact row of its snapshots has
@@ -10,6 +10,11 @@ checkpoint folder: after a stop or a lost driver the query resumes at the
 first uncommitted batch, and a batch replayed after a failure overwrites its
 own folder, so every snapshot's rows appear exactly once.  A snapshot that
 lands hours late is simply a later batch; no watermark or state is needed.
+
+A stream that starts on a long history, or comes back after a stop, takes all
+that has landed as one batch.  Snapshots of one day can be spread over many
+manifest files, so a batch per file would read and shuffle the same days again
+for each of them.
 """
 
 from __future__ import annotations
@@ -29,11 +34,13 @@ def follow_manifest(
     run_batch: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
     manifest_path: str | None = None,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
 ):
-    """Call ``run_batch`` with the snapshots of each newly landed manifest file.
+    """Call ``run_batch`` with the snapshots of the manifest files that landed since the last batch.
 
+    ``files_per_batch`` limits how many files one batch takes; every batch reads
+    the days of its snapshots anew, so a small limit makes a long backlog slow.
     With ``available_now`` the query processes everything that has landed and
     stops; otherwise it keeps running and the caller owns the returned
     ``StreamingQuery``.
@@ -41,11 +48,10 @@ def follow_manifest(
     # A glob, so the source accepts a single manifest file as well as a
     # folder that manifest files keep landing in.
     source = manifest_path or Telemetry(spark, root).path("snapshots") + "*"
-    manifest = (
-        spark.readStream.schema(SCHEMAS["snapshots"])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(source)
-    )
+    reader = spark.readStream.schema(SCHEMAS["snapshots"])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    manifest = reader.parquet(source)
     writer = manifest.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     query = writer.start()

@@ -62,6 +62,19 @@ def test_stream_equals_batch_across_restart_and_late_snapshot(spark, scratch):
     assert normalised_rows(streamed.select(*batch.columns).collect()) == normalised_rows(batch.collect())
 
 
+def test_a_backlog_is_one_batch_however_many_files_it_has(spark, scratch):
+    rows = _telemetry_rows()
+    root = write_tables(spark, scratch, rows)
+    for i, row in enumerate(rows["snapshots"]):
+        _land(spark, scratch, f"f{i}", [row])
+    batch = connection_counts(Telemetry(spark, root))
+    for name, options, batches in [("all", {}, 1), ("limited", {"files_per_batch": 1}, 3)]:
+        out = f"{scratch}/{name}"
+        stream_report(spark, root, connection_counts, out, f"{out}-checkpoint", manifest_path=f"{scratch}/manifest/*/*.parquet", **options)
+        assert spark.read.parquet(out).select("batch_id").distinct().count() == batches
+        assert normalised_rows(read_stream_output(spark, out).select(*batch.columns).collect()) == normalised_rows(batch.collect())
+
+
 def test_merge_history_is_idempotent(spark, scratch):
     root = write_tables(spark, scratch, _telemetry_rows())
     t = Telemetry(spark, root)

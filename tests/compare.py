@@ -46,6 +46,8 @@ def _norm(v, digits: int):
         return v.replace(tzinfo=None).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, list):
+        return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):
         return _norm(v.item(), digits)
     return v

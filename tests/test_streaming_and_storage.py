@@ -3,15 +3,16 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import normalised_rows
-from sessionscope import Telemetry, connection_counts
+from sessionscope import Telemetry, connection_counts, jobs
 from sessionscope.plans import maintenance
 from sessionscope.sources import SCHEMAS
 from sessionscope.sources.writers import read_by_date
 from sessionscope.streaming.snapshot_stream import read_stream_output, stream_report
-from tables import session, ts, write_tables
+from tables import request, session, ts, write_tables
 
 A = "a"
 SNAPS = [ts("2024-01-01 10:00:00"), ts("2024-01-01 11:00:00"), ts("2024-01-01 12:00:00")]
@@ -75,6 +76,21 @@ def test_a_backlog_is_one_batch_however_many_files_it_has(spark, scratch):
         assert normalised_rows(read_stream_output(spark, out).select(*batch.columns).collect()) == normalised_rows(batch.collect())
 
 
+@pytest.mark.parametrize("report", ["active_requests"])
+def test_streamed_report_over_a_manifest_of_many_files(spark, scratch, report):
+    rows = _telemetry_rows()
+    rows["requests"] = [request(A, snap, 60, start=snap) for snap in SNAPS]
+    root = write_tables(spark, scratch, rows)
+    Telemetry(spark, root).raw("snapshots").repartitionByRange(3, "snapshot_ts").write.parquet(f"{scratch}/many/snapshots.parquet")
+    for name in SCHEMAS.keys() - {"snapshots"}:
+        Telemetry(spark, root).raw(name).write.parquet(f"{scratch}/many/{name}.parquet")
+    streamed = getattr(jobs, f"stream_{report}")(spark, f"{scratch}/many", f"{scratch}/run")
+    batch = getattr(jobs, report)(spark, root)
+    assert batch.count() > 0
+    assert normalised_rows(streamed.select(*batch.columns).collect()) == normalised_rows(batch.collect())
+    assert spark.read.parquet(f"{scratch}/run/out").select("batch_id").distinct().count() == 1
+
+
 def test_merge_history_is_idempotent(spark, scratch):
     root = write_tables(spark, scratch, _telemetry_rows())
     t = Telemetry(spark, root)

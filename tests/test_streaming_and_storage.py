@@ -76,7 +76,7 @@ def test_a_backlog_is_one_batch_however_many_files_it_has(spark, scratch):
         assert normalised_rows(read_stream_output(spark, out).select(*batch.columns).collect()) == normalised_rows(batch.collect())
 
 
-@pytest.mark.parametrize("report", ["active_requests"])
+@pytest.mark.parametrize("report", ["active_requests", "connection_counts"])
 def test_streamed_report_over_a_manifest_of_many_files(spark, scratch, report):
     rows = _telemetry_rows()
     rows["requests"] = [request(A, snap, 60, start=snap) for snap in SNAPS]

@@ -1,6 +1,7 @@
 """Reports and stored tables move their rows between tasks no more often than they need to."""
 
 import re
+from contextlib import contextmanager
 
 from sessionscope import Telemetry
 from sessionscope.plans import reports
@@ -36,3 +37,21 @@ def test_copies_are_dropped_where_rows_are_laid_out_by_time(spark, scratch):
     (keys,) = shuffle_keys(stored)
     assert keys.startswith("snapshot_ts")
     assert stored.count() == 2
+
+
+@contextmanager
+def nothing_broadcast(spark):
+    """Plans as for tables too large to broadcast."""
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_connections_are_grouped_and_ranked_in_one_shuffle(spark, scratch):
+    with nothing_broadcast(spark):
+        keys = shuffle_keys(reports.connection_counts(telemetry(spark, scratch)))
+    assert not [k for k in keys if "_login" in k]
+    assert len([k for k in keys if k.startswith("snapshot_ts")]) == 1

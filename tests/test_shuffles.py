@@ -55,3 +55,11 @@ def test_connections_are_grouped_and_ranked_in_one_shuffle(spark, scratch):
         keys = shuffle_keys(reports.connection_counts(telemetry(spark, scratch)))
     assert not [k for k in keys if "_login" in k]
     assert len([k for k in keys if k.startswith("snapshot_ts")]) == 1
+
+
+def test_lookups_of_texts_and_plans_carry_no_duration_texts(spark, scratch):
+    t = telemetry(spark, scratch)
+    with nothing_broadcast(spark):
+        for report in (reports.active_requests(t), reports.sleeping_sessions(t)):
+            plan = report._jdf.queryExecution().optimizedPlan().toString()
+            assert plan.count("hour(s)") == plan.split("\n")[0].count("hour(s)") > 0

@@ -15,6 +15,9 @@ their lengths are the offsets.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,6 +39,9 @@ PATTERNS = {
 # Texts without a match of these can't have one of the longer patterns.
 HINTS = {"email": r"@[A-Za-z0-9-]", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9][\x20-]?[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 
+# What a text with a valid value matches; a card number has at least 12 digits.
+STATED = PATTERNS | {"card": r"[0-9](?:[\x20-]?[0-9]){11}"}
+
 # Words that can be terms are the first group; those inside an email address are part of the value.
 WORDS = PATTERNS["email"] + r"|(\p{L}{4,}+)"
 
@@ -58,6 +64,12 @@ def _valid(kind: Column, value: Column) -> Column:
     return F.when(kind == "ip", parts).when(kind == "card", card).when(kind == "phone", n.between(9, 15)).otherwise(True)
 
 
+def can_state_a_value(text_col: str) -> Column:
+    """False for texts that surely hold no address or number: most of them, so they needn't be shuffled to meet the values."""
+    text = F.col(text_col)
+    return reduce(or_, (text.rlike(HINTS[kind]) & text.rlike(pattern) for kind, pattern in STATED.items()))
+
+
 def found_values(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """doc_id, kind, start, end, value, and the text before and after, of all addresses and numbers."""
     plain = F.translate(F.col(text_col), MARK, OTHER)
@@ -121,15 +133,15 @@ def disclosing_terms(
     holders = values.groupBy("value", "doc_id").agg(F.min(F.xxhash64("before", "after")).alias("context"))
     spread = holders.groupBy("value").agg(F.count("*").alias("n_value"), F.count_distinct("context").alias("_contexts"))
     holders = holders.join(spread.where(F.col("_contexts") >= least_contexts).drop("_contexts"), "value")
-    holders = staged(_first_of_copies(holders, docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))), "personal-holders")
+    stating = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).where(can_state_a_value("text"))
+    holders = staged(_first_of_copies(holders, stating), "personal-holders")
     n_docs = docs.count() + 1
     own = F.log(n_docs / F.least("n_value", F.lit(max(n_docs - 1, 1))))
     # A word shares at most all documents of the value; more common ones can't reach the threshold.
     most = F.log("n_value") + (1 - threshold) * own + 1e-9
     # What shares documents with a value is counted before its frequency in the corpus is looked up: few pairs are left by then.
     held = holders.groupBy("doc_id").agg(F.collect_list(F.struct("value", "n_value", "first", "context")).alias("_values"))
-    near = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(held, "doc_id")
-    near = _words(near, "doc_id", "text", "_values").select("term", F.inline("_values"))
+    near = _words(stating.join(held, "doc_id"), "doc_id", "text", "_values").select("term", F.inline("_values"))
     pairs = near.groupBy("value", "term").agg(
         F.first("n_value").alias("n_value"), F.count("*").alias("n_both"), F.count_distinct(F.when(F.col("first"), F.col("context"))).alias("_contexts")
     )

@@ -14,7 +14,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from sessionscope.llm import byte_bpe
-from sessionscope.llm.personal_data import PATTERNS, personal_spans, sanitised
+from sessionscope.llm.personal_data import PATTERNS, can_state_a_value, personal_spans, sanitised
 from sessionscope.llm.secrets import _unescaped, hidden, scan, secret_spans
 from sessionscope.llm.toxicity import Lexicon, toxicity_scores
 
@@ -162,6 +162,13 @@ def test_words_that_give_an_address_away_are_removed(docs):
     assert first == "north visit  at [email] soon north"
 
 
+def test_only_texts_that_can_state_a_value_meet_the_values(docs):
+    stated = ["to a.b@c-d.org now", "at 10.0.0.1", "card 4111 1111-1111 1111", "call +1 (202) 555-0143"]
+    others = ["", None, "@ home", "version 3.5 of 2024", "1234 5678", "+ or -"]
+    rows = docs(enumerate(stated + others)).where(can_state_a_value("text")).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(len(stated)))
+
+
 def test_disclosing_words_go_wherever_they_stand(docs):
     common = "ordinary words that fill many texts in always another order until nothing else fits between them".split()
     far = lambda i: " ".join(random.Random(i).sample(common * 2, 30))

@@ -5,9 +5,10 @@ quarter of a set (at 75) can't be missing from its partner.  Four reductions
 follow from that; none loses a link:
 
 1. Documents with equal sets count as one class.
-2. Shingles are counted on a fixed third of the hash space.  A class with too
-   many shingles of its own there links to nothing.
-3. Of the rest, rare shingles come first.  The first ones, the prefix, must
+2. Shingles are compared on a fixed third of the hash space.  A text with too
+   many shingles of its own there links to nothing, so only the other texts are
+   shuffled.
+3. Of these, rare shingles come first.  The first ones, the prefix, must
    share a shingle with any partner's prefix.  Classes with the same prefix and
    size form a group, and only one member of each posts the prefix.
 4. Groups that share a prefix shingle and lie near enough in size are chained,
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .graphs import by_unit, components, spanning_links, with_units
@@ -29,6 +30,8 @@ from .shingles import HASH_BITS, mix, shingle_sets, slices
 from .staging import staged
 
 SAMPLED = (1 << HASH_BITS) // 3
+PART_SHINGLES = 1 << 21  # sampled shingles compared at once
+FILTER_BITS = 1 << 27  # most bits of the filter that texts pass before they are shuffled
 
 
 def _prints(sizes: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,20 +61,107 @@ def shingled(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFra
     return rows.mapInArrow(run, "doc_id bigint, n_shingles bigint, print bigint, print2 bigint")
 
 
-def _shingle_rows(docs: DataFrame, width: int, below: int | None = None) -> DataFrame:
-    """(owner, n, shingle) for each shingle of (owner, text); without an owner, a set's fingerprint is it."""
-    owned = "owner" in docs.columns
+def _packed_samples(texts: DataFrame, width: int, percent: int, parts: int) -> DataFrame:
+    """The sampled shingles of each slice of texts, one row per part of the hash space.
+
+    ``shingles`` has the low 32 bits of each hash and ``places`` the text in the
+    slice that has it, -1 if several have it.  One more row per slice has each text's
+    fingerprint and how many shingles of its own it may have and still link.
+    """
+    edges = np.arange(parts + 1) * (SAMPLED // parts + 1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, part in slices(batch["text"]):
+                sizes, hashes = shingle_sets(part, width)
+                prints, firsts = np.unique(_prints(sizes, hashes)[0], return_index=True)
+                place = np.full(len(sizes), -1)
+                place[firsts] = np.arange(len(firsts))
+                place = np.repeat(place, sizes)
+                kept = (hashes < SAMPLED) & (place >= 0)
+                hashes, place = hashes[kept], place[kept]
+                order = np.argsort(hashes)
+                hashes, place = hashes[order], place[order]
+                first = np.ones(len(hashes), bool)
+                first[1:] = hashes[1:] != hashes[:-1]
+                place[:-1][~first[1:]] = -1  # of equal hashes all but the last, so the first at least
+                hashes, place = hashes[first], place[first]
+                cuts = np.append(np.searchsorted(hashes, edges), len(hashes)).astype(np.int32)
+                slice_id = int(_prints(np.array([len(prints)]), prints)[0][0])
+                n = sizes[firsts]
+                columns = [
+                    pa.array([*range(parts), slice_id % parts], pa.int32()),
+                    pa.array([slice_id] * (parts + 1), pa.int64()),
+                    pa.ListArray.from_arrays(cuts, pa.array(hashes.astype(np.uint32).view(np.int32))),
+                    pa.ListArray.from_arrays(cuts, pa.array(place.astype(np.int16))),
+                    pa.array([None] * parts + [prints], pa.list_(pa.int64())),
+                    pa.array([None] * parts + [n - -(-percent * n // 100)], pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays(columns, ["part", "slice", "shingles", "places", "prints", "spare"])
+
+    schema = "part int, slice bigint, shingles array<int>, places array<smallint>, prints array<bigint>, spare array<bigint>"
+    return texts.mapInArrow(run, schema)
+
+
+def _own_places(rows: pa.Table) -> pa.Table:
+    """For one part of the hash space: the places whose shingle no other text has."""
+    rows = rows.combine_chunks()
+    shingles, places = (pa.concat_arrays(rows[name].chunks) for name in ("shingles", "places"))
+    lengths = pa.compute.list_value_length(places).to_numpy()
+    shingles, places = shingles.flatten().to_numpy(), places.flatten().to_numpy()
+    order = np.argsort(shingles)
+    again = shingles[order[1:]] == shingles[order[:-1]]
+    own = places >= 0
+    own[order[1:][again]] = own[order[:-1][again]] = False
+    upto = np.append(0, np.cumsum(own))[np.append(0, np.cumsum(lengths))]
+    found = pa.ListArray.from_arrays(upto.astype(np.int32), pa.array(places[own]))
+    return pa.table({"slice": rows["slice"], "places": found, "prints": rows["prints"], "spare": rows["spare"]})
+
+
+def _lonely_prints(rows: pa.Table) -> pa.Table | None:
+    """For one slice: the fingerprints of texts with more shingles of their own than a link allows."""
+    named = rows.filter(pa.compute.is_valid(rows["prints"])).slice(0, 1)
+    if not named.num_rows:
+        return None
+    prints, spare = (named[name].combine_chunks().flatten().to_numpy() for name in ("prints", "spare"))
+    places = np.concatenate([part.flatten().to_numpy() for part in rows["places"].chunks])
+    return pa.table({"print": prints[np.bincount(places, minlength=len(prints)) > spare]})
+
+
+def _lonely(texts: DataFrame, width: int, percent: int, n_shingles: int) -> DataFrame:
+    """Fingerprints of sets that link to no other, by the sampled third of their shingles."""
+    parts = n_shingles // 3 // PART_SHINGLES + 1
+    alone = {"lo": F.lit(0), "hi": F.lit(0)}
+    packed = _packed_samples(texts, width, percent, parts).withColumns(alone)
+    own = by_unit(packed, "part", _own_places, "slice bigint, places array<smallint>, prints array<bigint>, spare array<bigint>")
+    return by_unit(own.withColumns(alone), "slice", _lonely_prints, "print bigint")
+
+
+def _passing(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The texts whose ``owner`` is in ``wanted``.
+
+    Most others are dropped by a bitmap of bounded size before the join, so they are not shuffled.
+    """
+    bits = min(FILTER_BITS, 1 << (16 * wanted.count() + 1).bit_length())
+    slot = F.pmod(F.xxhash64("owner"), F.lit(bits))
+    bucket, position = F.bitmap_bucket_number(slot), F.bitmap_bit_position(slot)
+    marked = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(position).alias("_bits"))
+    byte = F.conv(F.hex(F.substring("_bits", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    met = texts.join(F.broadcast(marked), bucket == F.col("_bucket"))
+    met = met.where(F.getbit(byte, (position % 8).cast("int")) == 1).select(*texts.columns)
+    return met.join(wanted.distinct(), "owner")  # Spark would move a semi-join before the bitmap
+
+
+def _shingle_rows(docs: DataFrame, width: int) -> DataFrame:
+    """(owner, n, shingle) for each shingle of (owner, text)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, part in slices(batch["text"]):
                 sizes, hashes = shingle_sets(part, width)
-                owner = batch["owner"].slice(start, len(part)).to_numpy() if owned else _prints(sizes, hashes)[0]
-                owner, n = np.repeat(owner, sizes), np.repeat(sizes, sizes)
-                if below is not None:
-                    kept = hashes < below
-                    owner, n, hashes = owner[kept], n[kept], hashes[kept]
-                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(n.astype(np.int32)), pa.array(hashes)], ["owner", "n", "shingle"])
+                owner = np.repeat(batch["owner"].slice(start, len(part)).to_numpy(), sizes)
+                n = np.repeat(sizes, sizes).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(owner), pa.array(n), pa.array(hashes)], ["owner", "n", "shingle"])
 
     return docs.mapInArrow(run, "owner bigint, n int, shingle bigint")
 
@@ -158,15 +248,12 @@ def near_copies(
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("owner"))
     texts = docs.select(F.col(id_col).cast("bigint").alias("owner"), F.col(text_col).cast("string").alias("text"))
 
-    sampled = _shingle_rows(texts.select("text"), width, SAMPLED)
-    single = sampled.groupBy("shingle").agg(F.min("owner").alias("print"), F.max("owner").alias("_last"), F.first("n").alias("_n"))
-    lonely = single.where("print = _last").groupBy("print").agg(F.count("*").alias("_own"), F.first("_n").alias("_n"))
-    lonely = lonely.where(F.col("_own") > F.col("_n") - F.ceil(F.col("_n") * percent / 100)).select("print")
+    total = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    lonely = _lonely(texts.select("text"), width, percent, total)
     likely = staged(classes.join(lonely, "print", "left_anti").select("owner"), "near-likely")
 
-    rows = _shingle_rows(texts.join(likely, "owner", "left_semi").select("owner", "text"), width)
-    counts = rows.groupBy("shingle").agg(F.count("*").alias("count")).where("count > 1")
-    shared = rows.join(counts, "shingle").select("owner", "n", "shingle", "count")
+    rows = _shingle_rows(_passing(texts, likely), width)
+    shared = rows.withColumn("count", F.count("*").over(Window.partitionBy("shingle"))).where("count > 1")
     shared = shared.repartition("owner").sortWithinPartitions("owner")
     kept = staged(shared.mapInArrow(_prefixes(percent), "owner bigint, n bigint, prefix array<bigint>, shared binary"), "near-prefixes")
 

@@ -5,6 +5,7 @@ import random
 import re
 from collections import defaultdict
 
+from sessionscope.llm import near_texts
 from sessionscope.llm.exact_copies import exact_copies, grouped, without_copies
 from sessionscope.llm.graphs import components
 from sessionscope.llm.near_texts import near_copies, without_near_copies
@@ -93,3 +94,36 @@ def test_near_copies_match_brute_force(docs):
 def test_no_documents(docs):
     assert exact_copies(docs([])).count() == 0
     assert near_copies(docs([])).count() == 0
+
+
+def test_near_copies_are_found_across_slices_and_parts(docs, monkeypatch):
+    monkeypatch.setattr(near_texts, "PART_SHINGLES", 100)
+    rng = random.Random(4)
+    texts = [" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(40)]  # made-up words
+    texts += [f"{text} end" for text in texts[:10]] + texts[5:15] + [" ".join(text.split()[:50]) for text in texts[20:25]]
+    rows = list(enumerate(texts, 1))
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs(rows)).collect()} == brute_near(rows)
+
+
+def shuffled_rows(plan):
+    """Rows that an executed plan has written to shuffles."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if kind == "ShuffleExchangeExec" else 0
+    return own + sum(shuffled_rows(plan.children().apply(i)) for i in range(plan.children().length()))
+
+
+def test_texts_without_a_likely_copy_are_not_shuffled(spark, docs):
+    texts = docs([(i, f"text {i}") for i in range(2000)]).selectExpr("doc_id AS owner", "text")
+    wanted = spark.range(0, 2000, 100).toDF("owner")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a list too large to broadcast
+    try:
+        found = near_texts._passing(texts, wanted)
+        assert sorted(r.owner for r in found.collect()) == list(range(0, 2000, 100))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert 20 <= shuffled_rows(found._jdf.queryExecution().executedPlan()) < 400

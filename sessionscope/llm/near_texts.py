@@ -184,6 +184,9 @@ def _prefixes(percent: int):
     def made(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         owner, n, shingle, count = (rows[name].to_numpy() for name in ("owner", "n", "shingle", "count"))
         order = np.lexsort((shingle, count, owner))
+        once = np.ones(len(order), bool)  # a row that comes twice brings each shingle twice
+        once[1:] = (np.diff(owner[order]) != 0) | (np.diff(shingle[order]) != 0)
+        order = order[once]
         owner, n, shingle = owner[order], n[order], shingle[order]
         starts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
         sizes = np.diff(np.append(starts, len(owner)))

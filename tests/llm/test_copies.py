@@ -105,6 +105,14 @@ def test_near_copies_are_found_across_slices_and_parts(docs, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs(rows)).collect()} == brute_near(rows)
 
 
+def test_rows_that_come_twice_make_no_links(docs):
+    rng = random.Random(5)
+    words = [f"w{rng.randrange(10**6)}" for _ in range(380)]  # made-up words, 60 of them in all texts
+    rows = [(i, " ".join(words[:60] + words[20 + 40 * i : 60 + 40 * i])) for i in range(1, 9)]
+    found = near_copies(docs(rows + rows[:5])).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found) == sorted((i, i) for i, _ in rows + rows[:5])
+
+
 def shuffled_rows(plan):
     """Rows that an executed plan has written to shuffles."""
     kind = plan.getClass().getSimpleName()
